@@ -26,18 +26,25 @@ RECORD_ID = r"^\+?\d+$"
 INT32_MAX = 2147483647
 
 
-def _radix_value(text: Column) -> Column:
-    """Value of a 0x/0o/0b literal as a double, digit by digit.
+def _fold_digits(digits: Column, base: float) -> Column:
+    """Fold an array of digit characters into a double in a fixed base.
 
-    Folding the digits avoids ``conv``, which overflows at 2^64 under ANSI mode.
+    The lambdas see only their own arguments; a single digit always fits in
+    ``conv``, which would overflow on the whole literal under ANSI mode.
     """
+    values = F.transform(digits, lambda d: F.conv(d, 16, 10).cast("double"))
+    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc * F.lit(base) + v)
+
+
+def _radix_value(text: Column) -> Column:
+    """Value of a 0x/0o/0b literal as a double, digit by digit."""
     marker = F.lower(F.substring(text, 2, 1))
-    base = F.when(marker == "x", F.lit(16.0)).when(marker == "o", F.lit(8.0)).otherwise(F.lit(2.0))
     digits = F.split(F.lower(F.substring(text, 3, 1 << 30)), "")
-    values = F.transform(
-        digits, lambda d: F.instr(F.lit("0123456789abcdef"), d).cast("double") - F.lit(1.0)
+    return (
+        F.when(marker == "x", _fold_digits(digits, 16.0))
+        .when(marker == "o", _fold_digits(digits, 8.0))
+        .otherwise(_fold_digits(digits, 2.0))
     )
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc * base + v)
 
 
 def js_number(text: Column) -> Column:
@@ -51,7 +58,8 @@ def js_number(text: Column) -> Column:
         F.when(text.rlike(DECIMAL_LITERAL), text.try_cast("double"))
         .when(text.rlike(RADIX_LITERAL), _radix_value(text))
     )
-    return F.when(parsed.isNull() | (parsed == 0.0), F.lit(0.0)).otherwise(parsed)
+    # Adding 0.0 turns negative zero into zero; null (NaN in JavaScript) is 0.
+    return F.coalesce(parsed, F.lit(0.0)) + F.lit(0.0)
 
 
 def integer_prefix(text: Column) -> Column:

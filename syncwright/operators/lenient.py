@@ -66,28 +66,39 @@ def normalize(feed: DataFrame, now: _dt.datetime) -> DataFrame:
     """Normalised fields plus the columns the validators need.
 
     Output: the :data:`NORMALIZED_COLUMNS` and ``name_units``,
-    ``status_units``, ``value_cents`` and ``time_ok``.
+    ``status_units``, ``value_cents`` and ``time_ok``. Each step is its own
+    projection, so trimmed text and parsed numbers are computed once per row.
     """
-    name = F.coalesce(trim_ws(F.col("name")), F.lit(""))
-    status = blank_to(trim_ws(F.col("status")), "Unknown")
-    value = js_number(trim_ws(F.col("value")))
-    updated_at = updated_at_or_now(F.col("last_modified"), now)
-    return distinct_rows(feed).select(
+    trimmed = distinct_rows(feed).select(
         "batch_id",
         "pos",
         F.col("id").alias("id_text"),
-        valid_record_id(trim_ws(F.col("id"))).alias("id"),
-        name.alias("name"),
-        value.alias("value"),
-        status.alias("status"),
-        updated_at.alias("updated_at"),
-        utf16_length(name).alias("name_units"),
-        utf16_length(status).alias("status_units"),
-        cents(value).alias("value_cents"),
+        trim_ws(F.col("id")).alias("__id"),
+        F.coalesce(trim_ws(F.col("name")), F.lit("")).alias("name"),
+        trim_ws(F.col("value")).alias("__value"),
+        trim_ws(F.col("status")).alias("__status"),
+        "last_modified",
+    )
+    parsed = trimmed.select(
+        "batch_id",
+        "pos",
+        "id_text",
+        valid_record_id(F.col("__id")).alias("id"),
+        "name",
+        js_number(F.col("__value")).alias("value"),
+        blank_to(F.col("__status"), "Unknown").alias("status"),
+        updated_at_or_now(F.col("last_modified"), now).alias("updated_at"),
+        "last_modified",
+    )
+    return parsed.select(
+        *NORMALIZED_COLUMNS,
+        utf16_length(F.col("name")).alias("name_units"),
+        utf16_length(F.col("status")).alias("status_units"),
+        cents(F.col("value")).alias("value_cents"),
         (
             F.col("last_modified").isNull()
             | (F.col("last_modified") == "")
-            | updated_at.isNotNull()
+            | F.col("updated_at").isNotNull()
         ).alias("time_ok"),
     )
 

@@ -5,50 +5,62 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from syncwright.operators import catalog as C
+from syncwright.session import job
 from syncwright.sources.tables import Catalog
 
 
+@job
 def user_table_types(spark: SparkSession, root: str) -> DataFrame:
     return C.user_table_types(Catalog(spark, root))
 
 
+@job
 def typed_columns(spark: SparkSession, root: str) -> DataFrame:
     return C.typed_columns(Catalog(spark, root))
 
 
+@job
 def column_definitions(spark: SparkSession, root: str) -> DataFrame:
     return C.column_definitions(Catalog(spark, root)).select(
         "db", "user_type_id", "column_id", "definition"
     )
 
 
+@job
 def render_table_ddl(spark: SparkSession, root: str) -> DataFrame:
     return C.render_table_ddl(Catalog(spark, root))
 
 
+@job
 def ddl_script_per_db(spark: SparkSession, root: str) -> DataFrame:
     return C.ddl_script_per_db(Catalog(spark, root))
 
 
+@job
 def record_type_drift(spark: SparkSession, root: str) -> DataFrame:
     return C.record_type_drift(Catalog(spark, root))
 
 
+@job
 def record_type_shape_check(spark: SparkSession, root: str) -> DataFrame:
     return C.record_type_shape_check(Catalog(spark, root))
 
 
+@job
 def audit_record_contract(spark: SparkSession, root: str) -> DataFrame:
     return C.audit_record_contract(Catalog(spark, root))
 
 
+@job
 def audit_issue_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.audit_issue_counts(Catalog(spark, root))
 
 
+@job
 def sync_ready_databases(spark: SparkSession, root: str) -> DataFrame:
     return C.sync_ready_databases(Catalog(spark, root))
 
 
+@job
 def record_parameter_details(spark: SparkSession, root: str) -> DataFrame:
     return C.record_parameter_details(Catalog(spark, root))

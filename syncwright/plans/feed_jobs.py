@@ -15,7 +15,7 @@ from syncwright.functions import trim_ws, utf16_length
 from syncwright.operators import lenient as L
 from syncwright.operators.ranking import first_k
 from syncwright.plans.lenient import LenientSync
-from syncwright.session import resolve_now, run_dir
+from syncwright.session import job, resolve_now, run_dir
 from syncwright.sources.sinks import append_table, read_back, write_snapshot, write_table
 from syncwright.sources.tables import read_feed, read_store, table_path
 
@@ -23,6 +23,7 @@ ERROR_SAMPLE_SIZE = 10
 HOT_ID_COUNT = 20
 
 
+@job
 def lenient_sync(spark: SparkSession, root: str, now=None) -> LenientSync:
     """The lenient sync of ``root``'s feed into its store (lazy)."""
     return LenientSync(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now))
@@ -31,11 +32,13 @@ def lenient_sync(spark: SparkSession, root: str, now=None) -> LenientSync:
 # -- record pipeline ---------------------------------------------------------
 
 
+@job
 def normalize_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Every distinct feed row as the lenient sync normalises it."""
     return lenient_sync(spark, root, now).normalized.select(*L.NORMALIZED_COLUMNS)
 
 
+@job
 def feed_field_errors(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct feed row, its field-rule failures in rule order."""
     rows = lenient_sync(spark, root).normalized
@@ -48,12 +51,14 @@ def feed_field_errors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def first_valid_per_id(spark: SparkSession, root: str) -> DataFrame:
     """Per (batch, id), the first field-valid row and its rank among accepted rows."""
     keys = L.survivors(lenient_sync(spark, root).normalized)
     return keys.select("batch_id", F.col("first_pos").alias("pos"), "id", "seq")
 
 
+@job
 def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeating an accepted id of their batch, with the reported index."""
     rows = lenient_sync(spark, root).classified.filter("duplicate")
@@ -66,6 +71,7 @@ def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected feed row with the service's numbered message."""
     return lenient_sync(spark, root).rejects
@@ -75,6 +81,7 @@ def _batches(sync: LenientSync) -> DataFrame:
     return sync.classified.select("batch_id").distinct()
 
 
+@job
 def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, all reject messages ordered by position.
 
@@ -94,6 +101,7 @@ def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def capped_error_samples(spark: SparkSession, root: str) -> DataFrame:
     """Per batch with rejects, its first ten messages and the reject count."""
     rej = lenient_sync(spark, root).rejects
@@ -107,6 +115,7 @@ def capped_error_samples(spark: SparkSession, root: str) -> DataFrame:
     return sample.join(counts, "batch_id").select("batch_id", "sample", "rejected")
 
 
+@job
 def stage_feed_records(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted rows of passing batches, cast to the five storage types."""
     staged = lenient_sync(spark, root, now).staged
@@ -121,11 +130,13 @@ def stage_feed_records(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def failed_feed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Batches failing staging, with the first offending accepted row and rule."""
     return lenient_sync(spark, root, now).failures
 
 
+@job
 def skipped_records(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted rows of passing batches whose store row is closed or missing."""
     resolved = lenient_sync(spark, root, now).resolved
@@ -134,6 +145,7 @@ def skipped_records(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def sync_feed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Run the lenient sync, publishing store, rejects and summary; returns the
     per-batch summary as written."""
@@ -143,6 +155,7 @@ def sync_feed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
     return read_back(spark, paths["summary"], sync.summary)
 
 
+@job
 def synced_record_store(spark: SparkSession, root: str, now=None) -> DataFrame:
     """The store after the lenient sync of every batch, written as a snapshot."""
     sync = lenient_sync(spark, root, now)
@@ -151,6 +164,7 @@ def synced_record_store(spark: SparkSession, root: str, now=None) -> DataFrame:
     return read_back(spark, paths["store"], sync.new_store)
 
 
+@job
 def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None = None,
                      store_path: str | None = None) -> DataFrame:
     """Apply only batches above ``last`` to the given store (default: the
@@ -179,6 +193,7 @@ def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None
 # -- whole-feed reports -------------------------------------------------------
 
 
+@job
 def sync_totals(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Whole-feed totals; accepted..skipped sum over batches that do not fail."""
     sync = lenient_sync(spark, root, now)
@@ -209,6 +224,7 @@ RULE_LABELS = [
 ]
 
 
+@job
 def reject_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and rule, the rejected rows whose message includes the rule."""
     rej = lenient_sync(spark, root).classified.filter(~F.col("accepted"))
@@ -231,6 +247,7 @@ def _valid_id_counts(sync: LenientSync) -> tuple[DataFrame, DataFrame]:
     return counts, total
 
 
+@job
 def hot_ids(spark: SparkSession, root: str) -> DataFrame:
     """The twenty ids sent most often, with their share of all distinct rows."""
     counts, total = _valid_id_counts(lenient_sync(spark, root))
@@ -243,6 +260,7 @@ def hot_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def ghost_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted ids of passing batches that the store does not hold."""
     resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "missing")
@@ -253,6 +271,7 @@ def ghost_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def closed_record_attempts(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Closed store records that still receive accepted updates."""
     resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "closed")
@@ -263,6 +282,7 @@ def closed_record_attempts(spark: SparkSession, root: str, now=None) -> DataFram
     ).select("id", "is_open", "attempts", "last_batch_id")
 
 
+@job
 def contested_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Open records updated by several passing batches, and the winning batch."""
     resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "open")
@@ -280,6 +300,7 @@ def contested_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def stale_updates(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted updates that set an open record's time earlier than stored."""
     resolved = lenient_sync(spark, root, now).resolved
@@ -294,6 +315,7 @@ def stale_updates(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Change log of open records: each applied update in batch order.
 
@@ -318,6 +340,7 @@ def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
     return read_back(spark, path, log)
 
 
+@job
 def store_changes(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Before and after values of every record the sync changed."""
     sync = lenient_sync(spark, root, now)
@@ -338,6 +361,7 @@ def store_changes(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def feed_batch_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Shape of each landed batch: redeliveries, conflicting copies, gaps.
 
@@ -370,6 +394,7 @@ def feed_batch_integrity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@job
 def quarantine_batches(spark: SparkSession, root: str, out_dir: str | None = None) -> dict:
     """Split the feed into clean batches and quarantined ones (conflicting
     copies or position gaps), writing both; returns their paths."""
@@ -383,6 +408,7 @@ def quarantine_batches(spark: SparkSession, root: str, out_dir: str | None = Non
     }
 
 
+@job
 def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One-row profile of the store before a sync."""
     store = read_store(spark, root)
@@ -404,6 +430,7 @@ def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
 # -- estimates -------------------------------------------------------------------
 
 
+@job
 def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     """HyperLogLog++ estimates of distinct valid ids sent and ids accepted
     (1% relative standard deviation)."""
@@ -415,6 +442,7 @@ def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
+@job
 def approx_value_quantiles(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Per staged status, approximate 50th, 95th and 99th percentiles of values."""
     staged = lenient_sync(spark, root, now).staged
@@ -428,6 +456,7 @@ def approx_value_quantiles(spark: SparkSession, root: str, now=None) -> DataFram
     )
 
 
+@job
 def heavy_hitter_ids(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:
     """Ids carrying at least ``threshold`` of all distinct feed rows.
 

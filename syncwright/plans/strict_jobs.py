@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from syncwright.operators import strict as S
 from syncwright.operators.update import apply_updates, resolve_targets, winners
-from syncwright.session import resolve_now, run_dir
+from syncwright.session import job, resolve_now, run_dir
 from syncwright.sources.sinks import read_back, write_snapshot, write_table
 from syncwright.sources.tables import read_feed, read_store, table_path
 
@@ -45,31 +45,35 @@ class StrictUpdate:
         )
 
 
+@job
 def _strict(spark: SparkSession, root: str, now) -> StrictUpdate:
     return StrictUpdate(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now))
 
 
+@job
 def coerce_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Every distinct feed row as the strict update coerces it."""
     return _strict(spark, root, now).checked.select(*COERCED_COLUMNS)
 
 
+@job
 def strict_update_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Strict update of each batch; writes the new store and returns per-batch
     outcomes (failed batches write nothing and have null counts)."""
-    job = _strict(spark, root, now)
+    run = _strict(spark, root, now)
     out = run_dir(spark, "strict_update_feed")
-    summary_path = write_table(job.summary, f"{out}/summary")
-    write_snapshot(job.new_store, f"{out}/store", inputs=(table_path(root, "record_store"),))
-    return read_back(spark, summary_path, job.summary)
+    summary_path = write_table(run.summary, f"{out}/summary")
+    write_snapshot(run.new_store, f"{out}/store", inputs=(table_path(root, "record_store"),))
+    return read_back(spark, summary_path, run.summary)
 
 
+@job
 def strict_updated_store(spark: SparkSession, root: str, now=None) -> DataFrame:
     """The store after strict updates of all batches, written as a snapshot."""
-    job = _strict(spark, root, now)
+    run = _strict(spark, root, now)
     path = write_snapshot(
-        job.new_store,
+        run.new_store,
         f"{run_dir(spark, 'strict_updated_store')}/store",
         inputs=(table_path(root, "record_store"),),
     )
-    return read_back(spark, path, job.new_store)
+    return read_back(spark, path, run.new_store)

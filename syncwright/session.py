@@ -13,6 +13,8 @@ The jobs depend on three session properties:
 from __future__ import annotations
 
 import datetime as _dt
+import functools
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +43,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(fn):
+    """Mark a job entry point ``(spark, root, ...)``: apply the job settings
+    to the session before building the plan."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, root: str, *args, **kwargs):
+        configure(spark)
+        return fn(spark, root, *args, **kwargs)
+
+    return run
+
+
 def resolve_now(spark: SparkSession, now=None) -> _dt.datetime:
     """The job clock: the argument, else the session setting, else the default."""
     if now is None:
@@ -56,10 +70,15 @@ def resolve_now(spark: SparkSession, now=None) -> _dt.datetime:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the SparkContext.
 
-    Raises when none is set: jobs never fall back to a machine-local folder.
+    On a cluster an unset folder is an error: jobs never fall back to a
+    machine-local folder there. In local mode (one machine, as in tests) a
+    fresh temporary folder is set when none is.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="syncwright-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
