@@ -7,7 +7,13 @@ from syncwright.functions.numbers import (
     js_number,
     valid_record_id,
 )
-from syncwright.functions.text import JS_WHITESPACE, blank_to, trim_ws, utf16_length
+from syncwright.functions.text import (
+    JS_WHITESPACE,
+    blank_to,
+    trim_ws,
+    utf16_length,
+    utf16_longer_than,
+)
 from syncwright.functions.times import iso_to_utc, is_iso_datetime, updated_at_or_now
 
 __all__ = [

@@ -41,3 +41,17 @@ def utf16_length(col: Column) -> Column:
 def blank_to(col: Column, default: str) -> Column:
     """Replace null or empty text with ``default``."""
     return F.when(col.isNull() | (col == ""), F.lit(default)).otherwise(col)
+
+
+def utf16_longer_than(col: Column, limit: int) -> Column:
+    """``utf16_length(col) > limit`` without encoding short texts.
+
+    A text has between one and two UTF-16 units per code point, so only texts
+    whose code-point length lies in (limit/2, limit] need to be measured.
+    """
+    n = F.length(col)
+    return (
+        F.when(n > limit, F.lit(True))
+        .when(n * 2 <= limit, F.lit(False))
+        .otherwise(utf16_length(col) > limit)
+    )

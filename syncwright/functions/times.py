@@ -29,19 +29,14 @@ def iso_to_utc(text: Column) -> Column:
     """ISO 8601 text as UTC ``timestamp_ntz`` truncated to milliseconds.
 
     Text without a zone is taken as UTC. Anything else, including impossible
-    calendar dates, gives null.
+    calendar dates, gives null. One regular-expression test guards the shape;
+    Spark's own timestamp parser reads the instant, and the result is built
+    from epoch microseconds so the session time zone never enters.
     """
-    local = F.regexp_extract(text, ISO_DATETIME, 1)
-    local = F.when(F.length(local) == 16, F.concat(local, F.lit(":00"))).otherwise(local)
-    fraction = F.substring(F.rpad(F.regexp_extract(text, ISO_DATETIME, 2), 3, "0"), 1, 3)
-    zone = F.regexp_extract(text, ISO_DATETIME, 3)
-    wall = F.concat(local, F.lit("."), fraction).try_cast("timestamp_ntz")
-    sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when(
-        zone.rlike(r"^[+-]"),
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
-    ).otherwise(F.lit(0))
-    utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    micros = F.unix_micros(zoned.try_cast("timestamp"))
+    millis_floor = micros - F.pmod(micros, F.lit(1000))
+    utc = F.timestamp_add("MICROSECOND", millis_floor, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.when(text.rlike(ISO_DATETIME), utc)
 
 

@@ -33,7 +33,7 @@ from syncwright.functions import (
     js_number,
     trim_ws,
     updated_at_or_now,
-    utf16_length,
+    utf16_longer_than,
     valid_record_id,
 )
 from syncwright.operators.ranking import bucketed_rank, null_safe_key
@@ -65,8 +65,8 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
 def normalize(feed: DataFrame, now: _dt.datetime) -> DataFrame:
     """Normalised fields plus the columns the validators need.
 
-    Output: the :data:`NORMALIZED_COLUMNS` and ``name_units``,
-    ``status_units``, ``value_cents`` and ``time_ok``. Each step is its own
+    Output: the :data:`NORMALIZED_COLUMNS` and ``long_name``,
+    ``long_status``, ``value_cents`` and ``time_ok``. Each step is its own
     projection, so trimmed text and parsed numbers are computed once per row.
     """
     trimmed = distinct_rows(feed).select(
@@ -92,8 +92,8 @@ def normalize(feed: DataFrame, now: _dt.datetime) -> DataFrame:
     )
     return parsed.select(
         *NORMALIZED_COLUMNS,
-        utf16_length(F.col("name")).alias("name_units"),
-        utf16_length(F.col("status")).alias("status_units"),
+        utf16_longer_than(F.col("name"), NAME_MAX_UNITS).alias("long_name"),
+        utf16_longer_than(F.col("status"), STATUS_MAX_UNITS).alias("long_status"),
         cents(F.col("value")).alias("value_cents"),
         (
             F.col("last_modified").isNull()
@@ -108,7 +108,6 @@ def field_rule_flags(rows: DataFrame) -> DataFrame:
     return (
         rows.withColumn("bad_id", F.col("id").isNull())
         .withColumn("no_name", F.col("name") == "")
-        .withColumn("long_name", F.col("name_units") > NAME_MAX_UNITS)
         .withColumn("field_ok", ~(F.col("bad_id") | F.col("no_name") | F.col("long_name")))
     )
 
@@ -199,10 +198,10 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
-def staging_rule(status_units: Column, value_cents: Column, time_ok: Column) -> Column:
+def staging_rule(long_status: Column, value_cents: Column, time_ok: Column) -> Column:
     """The first staging rule an accepted row breaks, or null."""
     return (
-        F.when(status_units > STATUS_MAX_UNITS, F.lit(RULE_STATUS))
+        F.when(long_status, F.lit(RULE_STATUS))
         .when(value_cents.isNull(), F.lit(RULE_VALUE))
         .when(~time_ok, F.lit(RULE_TIME))
     )
@@ -214,7 +213,7 @@ def batch_failures(classified: DataFrame) -> DataFrame:
     offending = classified.filter("accepted").select(
         "batch_id",
         "pos",
-        staging_rule(F.col("status_units"), F.col("value_cents"), F.col("time_ok")).alias("rule"),
+        staging_rule(F.col("long_status"), F.col("value_cents"), F.col("time_ok")).alias("rule"),
     ).filter(F.col("rule").isNotNull())
     first = offending.groupBy("batch_id").agg(F.min(F.struct("pos", "rule")).alias("f"))
     return first.select("batch_id", F.col("f.pos").alias("pos"), F.col("f.rule").alias("rule"))

@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.functions import cents, decimal_prefix, integer_prefix, trim_ws, utf16_length
+from syncwright.functions import cents, decimal_prefix, integer_prefix, trim_ws, utf16_longer_than
 from syncwright.functions.numbers import INT32_MAX, INTEGER_PREFIX
 from syncwright.functions.times import clock
 from syncwright.operators.lenient import NAME_MAX_UNITS, STATUS_MAX_UNITS, distinct_rows
@@ -75,8 +75,8 @@ def row_error(rows: DataFrame) -> DataFrame:
     )
     oversize = (
         (F.col("id_number") > INT32_MAX)
-        | (utf16_length(F.col("name")) > NAME_MAX_UNITS)
-        | (utf16_length(F.col("status")) > STATUS_MAX_UNITS)
+        | utf16_longer_than(F.col("name"), NAME_MAX_UNITS)
+        | utf16_longer_than(F.col("status"), STATUS_MAX_UNITS)
         | cents(F.col("value")).isNull()
     )
     return rows.withColumn("error", error).withColumn(

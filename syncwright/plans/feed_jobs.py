@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from syncwright.functions import trim_ws, utf16_length
+from syncwright.functions import trim_ws, utf16_longer_than
 from syncwright.operators import lenient as L
 from syncwright.operators.ranking import first_k
 from syncwright.plans.lenient import LenientSync
@@ -29,6 +29,12 @@ def lenient_sync(spark: SparkSession, root: str, now=None) -> LenientSync:
     return LenientSync(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now))
 
 
+def validated_sync(spark: SparkSession, root: str, job_name: str, now=None) -> LenientSync:
+    """The lenient sync with its validated frame written once, for jobs that
+    read it along several branches (see :meth:`LenientSync.materialized`)."""
+    return lenient_sync(spark, root, now).materialized(spark, run_dir(spark, job_name))
+
+
 # -- record pipeline ---------------------------------------------------------
 
 
@@ -61,7 +67,7 @@ def first_valid_per_id(spark: SparkSession, root: str) -> DataFrame:
 @job
 def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeating an accepted id of their batch, with the reported index."""
-    rows = lenient_sync(spark, root).classified.filter("duplicate")
+    rows = validated_sync(spark, root, "duplicate_index").classified.filter("duplicate")
     return rows.select(
         "batch_id",
         "pos",
@@ -74,7 +80,7 @@ def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
 @job
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected feed row with the service's numbered message."""
-    return lenient_sync(spark, root).rejects
+    return validated_sync(spark, root, "feed_rejects").rejects
 
 
 def _batches(sync: LenientSync) -> DataFrame:
@@ -88,7 +94,7 @@ def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
     The full list of one batch necessarily lives in one row; the reject table
     (``feed_rejects``) is the scalable form of the same data.
     """
-    sync = lenient_sync(spark, root)
+    sync = validated_sync(spark, root, "batch_error_list")
     lists = sync.rejects.groupBy("batch_id").agg(
         F.sort_array(F.collect_list(F.struct("pos", "message"))).alias("l")
     )
@@ -104,7 +110,7 @@ def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
 @job
 def capped_error_samples(spark: SparkSession, root: str) -> DataFrame:
     """Per batch with rejects, its first ten messages and the reject count."""
-    rej = lenient_sync(spark, root).rejects
+    rej = validated_sync(spark, root, "capped_error_samples").rejects
     counts = rej.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
     sample = (
         first_k(rej, ["batch_id"], "pos", ERROR_SAMPLE_SIZE)
@@ -118,7 +124,7 @@ def capped_error_samples(spark: SparkSession, root: str) -> DataFrame:
 @job
 def stage_feed_records(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted rows of passing batches, cast to the five storage types."""
-    staged = lenient_sync(spark, root, now).staged
+    staged = validated_sync(spark, root, "stage_feed_records", now).staged
     return staged.select(
         "batch_id",
         "pos",
@@ -133,13 +139,13 @@ def stage_feed_records(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def failed_feed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Batches failing staging, with the first offending accepted row and rule."""
-    return lenient_sync(spark, root, now).failures
+    return validated_sync(spark, root, "failed_feed_batches", now).failures
 
 
 @job
 def skipped_records(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted rows of passing batches whose store row is closed or missing."""
-    resolved = lenient_sync(spark, root, now).resolved
+    resolved = validated_sync(spark, root, "skipped_records", now).resolved
     return resolved.filter(F.col("target") != "open").select(
         "batch_id", "pos", "id", F.col("target").alias("reason")
     )
@@ -196,7 +202,7 @@ def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None
 @job
 def sync_totals(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Whole-feed totals; accepted..skipped sum over batches that do not fail."""
-    sync = lenient_sync(spark, root, now)
+    sync = validated_sync(spark, root, "sync_totals", now)
     per_batch = sync.classified.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("fetched"), F.count_if("accepted").alias("accepted")
     )
@@ -227,7 +233,7 @@ RULE_LABELS = [
 @job
 def reject_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and rule, the rejected rows whose message includes the rule."""
-    rej = lenient_sync(spark, root).classified.filter(~F.col("accepted"))
+    rej = validated_sync(spark, root, "reject_rule_counts").classified.filter(~F.col("accepted"))
     rules = F.array_compact(
         F.array(*[F.when(F.col(flag), F.lit(label)) for flag, label in RULE_LABELS])
     )
@@ -263,7 +269,8 @@ def hot_ids(spark: SparkSession, root: str) -> DataFrame:
 @job
 def ghost_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted ids of passing batches that the store does not hold."""
-    resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "missing")
+    resolved = validated_sync(spark, root, "ghost_ids", now).resolved
+    resolved = resolved.filter(F.col("target") == "missing")
     return resolved.groupBy("id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.min("batch_id").alias("first_batch_id"),
@@ -274,7 +281,8 @@ def ghost_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def closed_record_attempts(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Closed store records that still receive accepted updates."""
-    resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "closed")
+    resolved = validated_sync(spark, root, "closed_record_attempts", now).resolved
+    resolved = resolved.filter(F.col("target") == "closed")
     return resolved.groupBy("id").agg(
         F.first("store_is_open").alias("is_open"),
         F.count(F.lit(1)).alias("attempts"),
@@ -285,7 +293,8 @@ def closed_record_attempts(spark: SparkSession, root: str, now=None) -> DataFram
 @job
 def contested_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Open records updated by several passing batches, and the winning batch."""
-    resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "open")
+    resolved = validated_sync(spark, root, "contested_ids", now).resolved
+    resolved = resolved.filter(F.col("target") == "open")
     agg = resolved.groupBy("id").agg(
         F.count(F.lit(1)).alias("batches"),
         F.min("batch_id").alias("first_batch_id"),
@@ -303,7 +312,7 @@ def contested_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def stale_updates(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Accepted updates that set an open record's time earlier than stored."""
-    resolved = lenient_sync(spark, root, now).resolved
+    resolved = validated_sync(spark, root, "stale_updates", now).resolved
     return resolved.filter(
         (F.col("target") == "open") & (F.col("updated_at") < F.col("stored_updated_at"))
     ).select(
@@ -323,7 +332,8 @@ def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
     Versions rank an id's updates by batch; ids are bounded by the number of
     batches, so the per-id window holds at most one row per batch.
     """
-    resolved = lenient_sync(spark, root, now).resolved.filter(F.col("target") == "open")
+    resolved = validated_sync(spark, root, "id_update_history", now).resolved
+    resolved = resolved.filter(F.col("target") == "open")
     log = resolved.select(
         "id",
         F.row_number().over(Window.partitionBy("id").orderBy("batch_id")).cast("long").alias(
@@ -343,7 +353,7 @@ def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def store_changes(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Before and after values of every record the sync changed."""
-    sync = lenient_sync(spark, root, now)
+    sync = validated_sync(spark, root, "store_changes", now)
     old = sync.store.select("id", *[F.col(c).alias(f"old_{c}") for c in
                                     ("name", "value", "status", "updated_at")])
     new = sync.new_store.select("id", *[F.col(c).alias(f"new_{c}") for c in
@@ -420,10 +430,10 @@ def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(name.isNull()).alias("null_name"),
         F.count_if(name.isNotNull() & (trim_ws(name) == "")).alias("blank_name"),
         F.count_if(name.isNotNull() & (trim_ws(name) != name)).alias("untrimmed_name"),
-        F.count_if(utf16_length(name) > L.NAME_MAX_UNITS).alias("long_name"),
+        F.count_if(utf16_longer_than(name, L.NAME_MAX_UNITS)).alias("long_name"),
         F.count_if(F.col("value").isNull()).alias("null_value"),
         F.count_if(F.col("status").isNull()).alias("null_status"),
-        F.count_if(utf16_length(F.col("status")) > L.STATUS_MAX_UNITS).alias("long_status"),
+        F.count_if(utf16_longer_than(F.col("status"), L.STATUS_MAX_UNITS)).alias("long_status"),
     )
 
 
@@ -434,7 +444,7 @@ def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
     """HyperLogLog++ estimates of distinct valid ids sent and ids accepted
     (1% relative standard deviation)."""
-    sync = lenient_sync(spark, root, now)
+    sync = validated_sync(spark, root, "approx_distinct_ids", now)
     sent = sync.normalized.agg(F.approx_count_distinct("id", 0.01).alias("sent_ids"))
     accepted = sync.staged.agg(F.approx_count_distinct("id", 0.01).alias("accepted_ids"))
     return sent.crossJoin(accepted).select(
@@ -445,7 +455,7 @@ def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def approx_value_quantiles(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Per staged status, approximate 50th, 95th and 99th percentiles of values."""
-    staged = lenient_sync(spark, root, now).staged
+    staged = validated_sync(spark, root, "approx_value_quantiles", now).staged
     q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.95, 0.99], 10000)
     return staged.groupBy("status").agg(F.count(F.lit(1)).alias("rows"), q.alias("q")).select(
         "status",

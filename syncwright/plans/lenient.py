@@ -32,6 +32,8 @@ class LenientSync:
     feed: DataFrame
     store: DataFrame
     now: _dt.datetime
+    # Where the validated frame was written, once it has been.
+    validated_path: str | None = None
 
     @cached_property
     def normalized(self) -> DataFrame:
@@ -41,6 +43,25 @@ class LenientSync:
     def classified(self) -> DataFrame:
         return L.classify(self.normalized)
 
+    def materialized(self, spark: SparkSession, out_dir: str) -> "LenientSync":
+        """The same sync with its validated frame written once to
+        ``{out_dir}/validated`` and read back: every output then scans that
+        table instead of re-running de-duplication and validation, and a lost
+        executor recomputes from the table, not from the raw feed."""
+        if self.validated_path:
+            return self
+        # The normalised rows feed three branches of the classification
+        # (first positions, their ranks, the join back); writing them once
+        # means the raw feed is read and de-duplicated once.
+        normalized_path = write_table(self.normalized, f"{out_dir}/normalized")
+        normalized = read_back(spark, normalized_path, self.normalized)
+        classified = L.classify(normalized)
+        path = write_table(classified, f"{out_dir}/validated")
+        done = LenientSync(self.feed, self.store, self.now, validated_path=path)
+        done.__dict__["classified"] = read_back(spark, path, classified)
+        done.__dict__["normalized"] = normalized
+        return done
+
     @cached_property
     def failures(self) -> DataFrame:
         return L.batch_failures(self.classified)
@@ -100,10 +121,8 @@ class LenientSync:
     def run(self, spark: SparkSession, out_dir: str, store_path: str | None = None) -> dict:
         """Materialise the validated frame and publish store, rejects and summary
         under ``out_dir``. Returns the written paths."""
-        validated_path = write_table(self.classified, f"{out_dir}/validated")
-        written = LenientSync(self.feed, self.store, self.now)
-        written.__dict__["classified"] = read_back(spark, validated_path, self.classified)
-        paths = {"validated": validated_path}
+        written = self.materialized(spark, out_dir)
+        paths = {"validated": written.validated_path}
         paths["rejects"] = write_table(written.rejects, f"{out_dir}/rejects")
         paths["summary"] = write_table(written.summary, f"{out_dir}/summary")
         paths["failures"] = write_table(written.failures, f"{out_dir}/failed_batches")
