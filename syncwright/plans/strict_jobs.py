@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from syncwright.operators import strict as S
 from syncwright.operators.update import apply_updates, resolve_targets, winners
+from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, resolve_now, run_dir
 from syncwright.sources.sinks import read_back, write_snapshot, write_table
 from syncwright.sources.tables import read_feed, read_store, table_path
@@ -15,11 +16,19 @@ COERCED_COLUMNS = ["batch_id", "pos", "id", "name", "value", "status", "updated_
 
 
 class StrictUpdate:
-    """Strict update of a feed into a store, batch by batch (lazy frames)."""
+    """Strict update of a feed into a store, batch by batch (lazy frames).
 
-    def __init__(self, feed: DataFrame, store: DataFrame, now):
+    With ``work_dir`` the coerced and checked rows are written there once and
+    every output reads that table, instead of re-reading and de-duplicating
+    the raw feed per output.
+    """
+
+    def __init__(self, feed: DataFrame, store: DataFrame, now, work_dir: str | None = None):
         self.store = store
         self.checked = S.row_error(S.coerce(feed, now))
+        if work_dir is not None:
+            path = write_table(self.checked, f"{work_dir}/checked")
+            self.checked = read_back(feed.sparkSession, path, self.checked)
         self.outcomes = S.batch_outcomes(self.checked)
         self.staged = S.staged_rows(self.checked, self.outcomes)
         self.resolved = resolve_targets(self.staged, store)
@@ -46,8 +55,9 @@ class StrictUpdate:
 
 
 @job
-def _strict(spark: SparkSession, root: str, now) -> StrictUpdate:
-    return StrictUpdate(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now))
+def _strict(spark: SparkSession, root: str, now, work_dir: str | None = None) -> StrictUpdate:
+    return StrictUpdate(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now),
+                        work_dir)
 
 
 @job
@@ -60,8 +70,8 @@ def coerce_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
 def strict_update_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Strict update of each batch; writes the new store and returns per-batch
     outcomes (failed batches write nothing and have null counts)."""
-    run = _strict(spark, root, now)
     out = run_dir(spark, "strict_update_feed")
+    run = _strict(spark, root, now, out)
     summary_path = write_table(run.summary, f"{out}/summary")
     write_snapshot(run.new_store, f"{out}/store", inputs=(table_path(root, "record_store"),))
     return read_back(spark, summary_path, run.summary)
@@ -70,10 +80,33 @@ def strict_update_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def strict_updated_store(spark: SparkSession, root: str, now=None) -> DataFrame:
     """The store after strict updates of all batches, written as a snapshot."""
-    run = _strict(spark, root, now)
+    out = run_dir(spark, "strict_updated_store")
+    run = _strict(spark, root, now, out)
     path = write_snapshot(
         run.new_store,
-        f"{run_dir(spark, 'strict_updated_store')}/store",
+        f"{out}/store",
         inputs=(table_path(root, "record_store"),),
     )
     return read_back(spark, path, run.new_store)
+
+
+@job
+def sync_path_comparison(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Per feed batch, the strict and the lenient outcome side by side: whether
+    each path applies the batch, how many rows each updates, and the strict
+    error. Shows which batches only the lenient path can apply."""
+    now = resolve_now(spark, now)
+    out = run_dir(spark, "sync_path_comparison")
+    strict = StrictUpdate(read_feed(spark, root), read_store(spark, root), now, out).summary
+    lenient = LenientSync(read_feed(spark, root), read_store(spark, root), now).materialized(
+        spark, out
+    ).summary
+    return strict.alias("s").join(lenient.alias("l"), "batch_id", "full").select(
+        "batch_id",
+        (~F.col("s.failed")).alias("strict_applies"),
+        (~F.col("l.failed")).alias("lenient_applies"),
+        F.col("s.updated").alias("strict_updated"),
+        F.col("l.updated").alias("lenient_updated"),
+        F.col("l.rejected").alias("lenient_rejected"),
+        "strict_error",
+    )
