@@ -16,7 +16,7 @@ from syncwright.operators import lenient as L
 from syncwright.operators.ranking import first_k
 from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, resolve_now, run_dir
-from syncwright.sources.sinks import append_table, read_back, write_snapshot, write_table
+from syncwright.sources.sinks import append_table, read_back, write_table
 from syncwright.sources.tables import read_feed, read_store, table_path
 
 ERROR_SAMPLE_SIZE = 10
@@ -371,14 +371,13 @@ def store_changes(spark: SparkSession, root: str, now=None) -> DataFrame:
     )
 
 
-@job
-def feed_batch_integrity(spark: SparkSession, root: str) -> DataFrame:
-    """Shape of each landed batch: redeliveries, conflicting copies, gaps.
+def batch_integrity(feed: DataFrame) -> DataFrame:
+    """Shape of each landed batch: rows, distinct positions, redelivered copies,
+    positions with conflicting contents, and whether positions are dense.
 
     Pre-aggregates per (batch, pos, content) so redelivered copies collapse
     map-side, then per (batch, pos), then per batch.
     """
-    feed = read_feed(spark, root)
     content = F.struct("id", "name", "value", "status", "last_modified")
     per_content = feed.groupBy("batch_id", "pos", content.alias("c")).agg(
         F.count(F.lit(1)).alias("copies")
@@ -404,20 +403,30 @@ def feed_batch_integrity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@job
-def quarantine_batches(spark: SparkSession, root: str, out_dir: str | None = None) -> dict:
-    """Split the feed into clean batches and quarantined ones (conflicting
-    copies or position gaps), writing both; returns their paths."""
-    integrity = feed_batch_integrity(spark, root)
+def quarantine(feed: DataFrame, integrity: DataFrame, out_dir: str) -> dict:
+    """Write the feed split into clean batches and quarantined ones
+    (conflicting copies or position gaps); returns their paths."""
     bad = integrity.filter((F.col("conflicting") > 0) | ~F.col("dense")).select("batch_id")
-    feed = read_feed(spark, root)
-    out = out_dir or run_dir(spark, "feed_quarantine")
     return {
-        "clean": write_table(feed.join(bad, "batch_id", "left_anti"), f"{out}/clean"),
-        "quarantined": write_table(feed.join(bad, "batch_id", "left_semi"), f"{out}/quarantined"),
+        "clean": write_table(feed.join(bad, "batch_id", "left_anti"), f"{out_dir}/clean"),
+        "quarantined": write_table(feed.join(bad, "batch_id", "left_semi"),
+                                   f"{out_dir}/quarantined"),
     }
 
 
+@job
+def feed_batch_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Check each landed batch's shape, write the integrity table, and
+    quarantine batches with conflicting copies or gaps; returns the table."""
+    feed = read_feed(spark, root)
+    out = run_dir(spark, "feed_batch_integrity")
+    integrity = batch_integrity(feed)
+    path = write_table(integrity, f"{out}/integrity")
+    written = read_back(spark, path, integrity)
+    quarantine(feed, written, out)
+    return written
+
+
 @job
 def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """One-row profile of the store before a sync."""
