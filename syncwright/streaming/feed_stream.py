@@ -2,20 +2,25 @@
 
 A feed batch may arrive split over several micro-batches, out of order and
 with redelivered rows, and it can only be judged on all its rows. Each
-micro-batch therefore:
-
-1. lands its rows in ``{out}/landed/epoch={id}`` (overwrite, so a replayed
-   micro-batch replaces its own rows);
-2. re-runs the lenient sync over everything landed so far against the base
-   store, publishing ``{out}/published/epoch={id}/{summary,rejects,store}``.
-
-The highest ``batch_id`` wins per record whatever the arrival order, and the
-last published epoch equals the table job over the same rows. Progress (which
-files were read, which epoch was committed) lives in the checkpoint, so a
-restart neither loses nor repeats a micro-batch.
-
-Re-running over all landed rows costs a pass per micro-batch; it keeps each
-epoch's output self-contained and exactly equal to the batch job.
+micro-batch therefore re-judges only the batches it touches:
+
+1. its rows are appended to ``{out}/landed``, partitioned by a batch-id bucket
+   (a replayed micro-batch appends exact copies, which the sync counts once);
+2. the landed rows of the touched batches are read back -- the join on the
+   bucket column lets dynamic partition pruning skip untouched buckets -- and
+   validated with the lenient sync;
+3. the touched batches' rows are replaced in the previous version's summary,
+   reject and staged tables, and the store is rebuilt from the staged rows
+   (the highest batch wins per record, whatever the arrival order);
+4. the new version is written to a fresh folder, then a row naming it is
+   appended to ``{out}/versions_log``; the latest version is the logged one
+   with the highest epoch, so readers never see half an epoch, a crash never
+   loses the previous version, and a replayed epoch simply publishes again.
+
+Validation work per micro-batch is proportional to the touched batches, not
+to everything landed so far. Progress (files read, epochs committed) lives in
+the checkpoint, so a restart neither loses nor repeats an update, and the last
+version equals the table job over the same rows.
 """
 
 from __future__ import annotations
@@ -23,27 +28,67 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from syncwright.operators.update import apply_updates, winners
 from syncwright.plans.lenient import LenientSync
+from syncwright.sources.sinks import read_back, write_snapshot, write_table
 from syncwright.sources.tables import FEED_SCHEMA
 from syncwright.streaming.payload_stream import stream_table
 
+# Landed rows are partitioned by batch_id modulo this many buckets.
+LANDING_BUCKETS = 64
+LANDED_SCHEMA = T.StructType(
+    FEED_SCHEMA.fields + [T.StructField("batch_bucket", T.IntegerType())]
+)
+
+
+def _bucket(batch_id):
+    return F.pmod(batch_id, F.lit(LANDING_BUCKETS)).cast("int")
+
+
+def _replace(previous: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
+    """``previous`` without the touched batches, plus their fresh rows."""
+    if previous is None:
+        return fresh
+    return previous.join(touched, "batch_id", "left_anti").unionByName(fresh)
+
 
 def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _dt.datetime,
                 out_dir: str, checkpoint: str, store_path: str | None = None):
     """Start the continuous sync; returns the streaming query."""
 
     def apply_epoch(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/landed/epoch={epoch_id}")
-        landed = spark.read.schema(FEED_SCHEMA).parquet(f"{out_dir}/landed")
-        # A replayed epoch publishes into a new attempt folder; the marker
-        # then points readers at it.
-        published = f"{out_dir}/published/epoch={epoch_id}/{uuid.uuid4().hex}"
-        LenientSync(landed.select(*FEED_SCHEMA.fieldNames()), store, now).run(
-            spark, published, store_path=store_path
+        landed_path = f"{out_dir}/landed"
+        batch.withColumn("batch_bucket", _bucket(F.col("batch_id"))).write.mode(
+            "append").partitionBy("batch_bucket").parquet(landed_path)
+        touched_path = write_table(
+            batch.select("batch_id").distinct().withColumn("batch_bucket", _bucket(F.col("batch_id"))),
+            f"{out_dir}/touched/epoch={epoch_id}-{uuid.uuid4().hex}",
+        )
+        touched = spark.read.parquet(touched_path)
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+        rows = landed.join(touched, ["batch_bucket", "batch_id"], "left_semi").select(
+            *FEED_SCHEMA.fieldNames()
+        )
+        version = f"{out_dir}/versions/epoch={epoch_id}/{uuid.uuid4().hex}"
+        fresh = LenientSync(rows, store, now).materialized(spark, f"{version}/work")
+        previous = _previous(spark, out_dir)
+        keys = touched.select("batch_id")
+        summary = _replace(previous.get("summary"), keys, fresh.summary)
+        rejects = _replace(previous.get("rejects"), keys, fresh.rejects)
+        staged = _replace(previous.get("staged"), keys, fresh.resolved)
+        written = {}
+        for name, df in (("summary", summary), ("rejects", rejects), ("staged", staged)):
+            written[name] = read_back(spark, write_table(df, f"{version}/{name}"), df)
+        new_store = apply_updates(
+            store, winners(written["staged"].filter(F.col("target") == "open"), ["batch_id"])
         )
-        _mark_latest(spark, out_dir, published)
+        write_snapshot(new_store, f"{version}/store", inputs=(store_path,) if store_path else ())
+        _mark_latest(spark, out_dir, epoch_id, version)
 
     return (
         source.writeStream.foreachBatch(apply_epoch)
@@ -53,15 +98,31 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
     )
 
 
-def _mark_latest(spark: SparkSession, out_dir: str, published: str) -> None:
-    spark.createDataFrame([(published,)], "path string").write.mode("overwrite").parquet(
-        f"{out_dir}/latest"
+def _previous(spark: SparkSession, out_dir: str) -> dict:
+    """The last published version's tables, or nothing before the first epoch."""
+    try:
+        path = latest_outputs(spark, out_dir)
+    except AnalysisException:
+        return {}  # no version has been published yet
+    if path is None:
+        return {}
+    return {name: spark.read.parquet(f"{path}/{name}") for name in ("summary", "rejects", "staged")}
+
+
+def _mark_latest(spark: SparkSession, out_dir: str, epoch_id: int, published: str) -> None:
+    spark.createDataFrame(
+        [(epoch_id, published)], "epoch bigint, path string"
+    ).withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(
+        f"{out_dir}/versions_log"
     )
 
 
 def latest_outputs(spark: SparkSession, out_dir: str) -> str:
-    """Folder of the last published epoch."""
-    return spark.read.schema("path string").parquet(f"{out_dir}/latest").first()["path"]
+    """Folder of the last published version."""
+    log = spark.read.schema("epoch bigint, path string, logged_at timestamp").parquet(
+        f"{out_dir}/versions_log"
+    )
+    return log.agg(F.max_by("path", F.struct("epoch", "logged_at")).alias("p")).first()["p"]
 
 
 def run_sync_stream(spark: SparkSession, folder: str, store: DataFrame, now: _dt.datetime,

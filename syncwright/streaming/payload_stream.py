@@ -34,8 +34,14 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per
     return reader.parquet(folder)
 
 
+# Seen batch ids are kept for as long as late redeliveries may arrive, so the
+# de-duplication state lives in RocksDB rather than on the executor heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def classify_stream(source: DataFrame, out_dir: str, checkpoint: str):
     """Start the outcome stream from a payload stream; returns the query."""
+    source.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
         outcomes = PO.outcomes(batch).select(*OUTCOME_COLUMNS)
