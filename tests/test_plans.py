@@ -32,3 +32,47 @@ def test_open_records_scan_is_pruned_and_filtered(spark, data_dir):
     text = plan(page)
     assert "PushedFilters: [IsNotNull(is_open), EqualTo(is_open,true)]" in text
     assert "TakeOrderedAndProject" in text
+
+
+def test_hot_id_join_is_split_by_adaptive_execution(spark):
+    """One (batch, id) carries most rows (made-up data); with broadcasts off
+    the validation join must run as a skew-split sort-merge join."""
+    from pyspark.sql import functions as F
+
+    from builders import NOW
+    from syncwright.operators import lenient as L
+
+    hot = spark.range(200_000).select(
+        F.lit(1).cast("long").alias("batch_id"),
+        F.col("id").alias("pos"),
+        F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise(F.lit("1000"))
+        .alias("id"),
+        F.lit("name").alias("name"),
+        F.lit("1").alias("value"),
+        F.lit("ok").alias("status"),
+        F.lit(None).cast("string").alias("last_modified"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        classified = L.classify(L.field_rule_flags(L.normalize(hot, NOW)))
+        rows = classified.collect()
+        # ids 10, 20, ..., 199990 (1000 among them); 0 is not a valid id
+        assert sum(r["accepted"] for r in rows) == 19_999
+        text = classified._jdf.queryExecution().executedPlan().toString()
+        assert "skew=true" in text
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
