@@ -17,7 +17,7 @@ from syncwright.operators.ranking import first_k
 from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, resolve_now, run_dir
 from syncwright.sources.sinks import append_table, read_back, write_table
-from syncwright.sources.tables import read_feed, read_store, table_path
+from syncwright.sources.tables import STORE_SCHEMA, read_feed, read_store, read_table, table_path
 
 ERROR_SAMPLE_SIZE = 10
 HOT_ID_COUNT = 20
@@ -173,20 +173,19 @@ def synced_record_store(spark: SparkSession, root: str, now=None) -> DataFrame:
 @job
 def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None = None,
                      store_path: str | None = None) -> DataFrame:
-    """Apply only batches above ``last`` to the given store (default: the
-    folder's store), writing the snapshot and the highest applied batch id.
+    """Apply only batches above ``last`` to the store at ``store_path`` (default:
+    the folder's store), writing the new snapshot and, beside it, the highest
+    batch id judged so far, from which the next run resumes.
 
-    With ``last`` None every batch is applied.
+    With ``last`` None every batch is applied. Batches at or below ``last``
+    are never read (the filter reaches the Parquet scan).
     """
     now = resolve_now(spark, now)
     feed = read_feed(spark, root)
     if last is not None:
         feed = feed.filter(F.col("batch_id") > F.lit(last))
     store_path = store_path or table_path(root, "record_store")
-    store = read_store(spark, root) if store_path == table_path(root, "record_store") else (
-        spark.read.schema(read_store(spark, root).schema).parquet(store_path)
-    )
-    sync = LenientSync(feed, store, now)
+    sync = LenientSync(feed, read_table(spark, store_path, STORE_SCHEMA), now)
     out = run_dir(spark, "resume_sync_feed")
     paths = sync.run(spark, out, store_path=store_path)
     marker = read_back(spark, paths["summary"], sync.summary).agg(
