@@ -36,7 +36,8 @@ def iso_to_utc(text: Column) -> Column:
     zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
     micros = F.unix_micros(zoned.try_cast("timestamp"))
     millis_floor = micros - F.pmod(micros, F.lit(1000))
-    utc = F.timestamp_add("MICROSECOND", millis_floor, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc = F.timestamp_add("MICROSECOND", millis_floor, epoch)
     return F.when(text.rlike(ISO_DATETIME), utc)
 
 

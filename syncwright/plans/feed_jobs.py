@@ -29,10 +29,14 @@ def lenient_sync(spark: SparkSession, root: str, now=None) -> LenientSync:
     return LenientSync(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now))
 
 
-def validated_sync(spark: SparkSession, root: str, job_name: str, now=None) -> LenientSync:
-    """The lenient sync with its validated frame written once, for jobs that
-    read it along several branches (see :meth:`LenientSync.materialized`)."""
-    return lenient_sync(spark, root, now).materialized(spark, run_dir(spark, job_name))
+def validated_sync(spark: SparkSession, root: str, job_name: str, now=None,
+                   validated: bool = True) -> LenientSync:
+    """The lenient sync with its normalised (and, by default, validated)
+    frames written once, for jobs that read them along several branches
+    (see :meth:`LenientSync.materialized`)."""
+    return lenient_sync(spark, root, now).materialized(
+        spark, run_dir(spark, job_name), validated=validated
+    )
 
 
 # -- record pipeline ---------------------------------------------------------
@@ -67,7 +71,8 @@ def first_valid_per_id(spark: SparkSession, root: str) -> DataFrame:
 @job
 def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
     """Rows repeating an accepted id of their batch, with the reported index."""
-    rows = validated_sync(spark, root, "duplicate_index").classified.filter("duplicate")
+    sync = validated_sync(spark, root, "duplicate_index", validated=False)
+    rows = sync.classified.filter("duplicate")
     return rows.select(
         "batch_id",
         "pos",
@@ -80,7 +85,7 @@ def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
 @job
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Every rejected feed row with the service's numbered message."""
-    return validated_sync(spark, root, "feed_rejects").rejects
+    return validated_sync(spark, root, "feed_rejects", validated=False).rejects
 
 
 def _batches(sync: LenientSync) -> DataFrame:
@@ -232,7 +237,8 @@ RULE_LABELS = [
 @job
 def reject_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and rule, the rejected rows whose message includes the rule."""
-    rej = validated_sync(spark, root, "reject_rule_counts").classified.filter(~F.col("accepted"))
+    sync = validated_sync(spark, root, "reject_rule_counts", validated=False)
+    rej = sync.classified.filter(~F.col("accepted"))
     rules = F.array_compact(
         F.array(*[F.when(F.col(flag), F.lit(label)) for flag, label in RULE_LABELS])
     )

@@ -43,11 +43,16 @@ class LenientSync:
     def classified(self) -> DataFrame:
         return L.classify(self.normalized)
 
-    def materialized(self, spark: SparkSession, out_dir: str) -> "LenientSync":
+    def materialized(self, spark: SparkSession, out_dir: str,
+                     validated: bool = True) -> "LenientSync":
         """The same sync with its validated frame written once to
         ``{out_dir}/validated`` and read back: every output then scans that
         table instead of re-running de-duplication and validation, and a lost
-        executor recomputes from the table, not from the raw feed."""
+        executor recomputes from the table, not from the raw feed.
+
+        With ``validated`` false only the normalised rows are written; that
+        suits a job that reads the validated frame once.
+        """
         if self.validated_path:
             return self
         # The normalised rows feed three branches of the classification
@@ -56,6 +61,11 @@ class LenientSync:
         normalized_path = write_table(self.normalized, f"{out_dir}/normalized")
         normalized = read_back(spark, normalized_path, self.normalized)
         classified = L.classify(normalized)
+        if not validated:
+            partial = LenientSync(self.feed, self.store, self.now)
+            partial.__dict__["normalized"] = normalized
+            partial.__dict__["classified"] = classified
+            return partial
         path = write_table(classified, f"{out_dir}/validated")
         done = LenientSync(self.feed, self.store, self.now, validated_path=path)
         done.__dict__["classified"] = read_back(spark, path, classified)

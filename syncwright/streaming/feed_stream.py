@@ -65,8 +65,9 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
         landed_path = f"{out_dir}/landed"
         batch.withColumn("batch_bucket", _bucket(F.col("batch_id"))).write.mode(
             "append").partitionBy("batch_bucket").parquet(landed_path)
+        touched_ids = batch.select("batch_id").distinct()
         touched_path = write_table(
-            batch.select("batch_id").distinct().withColumn("batch_bucket", _bucket(F.col("batch_id"))),
+            touched_ids.withColumn("batch_bucket", _bucket(F.col("batch_id"))),
             f"{out_dir}/touched/epoch={epoch_id}-{uuid.uuid4().hex}",
         )
         touched = spark.read.parquet(touched_path)

@@ -60,4 +60,7 @@ def rows_of_duck(con, sql: str) -> Counter:
 def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in sql ({sum((b - a).values())}): {only_b}"
+    return (
+        f"only in spark ({sum((a - b).values())}): {only_a}\n"
+        f"only in sql ({sum((b - a).values())}): {only_b}"
+    )

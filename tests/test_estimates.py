@@ -36,7 +36,8 @@ def test_heavy_hitters(spark, data_dir):
     root = str(data_dir / "sf0.01")
     rows = feed_jobs.normalize_feed(spark, root)
     n = rows.count()
-    counts = {r["id"]: r["count"] for r in rows.dropna(subset=["id"]).groupBy("id").count().collect()}
+    per_id = rows.dropna(subset=["id"]).groupBy("id").count()
+    counts = {r["id"]: r["count"] for r in per_id.collect()}
     got = {r["id"]: r["rows"] for r in feed_jobs.heavy_hitter_ids(spark, root).collect()}
     for i, c in counts.items():
         if c >= 0.01 * n:

@@ -24,7 +24,8 @@ NOW = _dt.datetime(2024, 6, 1)
 
 
 def one(spark, expr, value, kind="string"):
-    return spark.createDataFrame([(value,)], f"t {kind}").select(expr(F.col("t")).alias("r")).first()["r"]
+    df = spark.createDataFrame([(value,)], f"t {kind}")
+    return df.select(expr(F.col("t")).alias("r")).first()["r"]
 
 
 @pytest.mark.parametrize(
@@ -66,7 +67,8 @@ def test_integer_prefix(spark, text, expected):
 
 
 @pytest.mark.parametrize(
-    "text, expected", [("12.5e1kg", 125.0), ("3.5kg", 3.5), ("1e", 1.0), ("abc", None), ("0x10", 0.0)]
+    "text, expected",
+    [("12.5e1kg", 125.0), ("3.5kg", 3.5), ("1e", 1.0), ("abc", None), ("0x10", 0.0)],
 )
 def test_decimal_prefix(spark, text, expected):
     assert one(spark, decimal_prefix, text) == expected

@@ -70,7 +70,8 @@ def model(rows):
 
 def frame(spark, batches):
     data = [(b, pos, rid, name, value, status, None)
-            for b, rows in enumerate(batches) for pos, (rid, name, value, status) in enumerate(rows)]
+            for b, rows in enumerate(batches)
+            for pos, (rid, name, value, status) in enumerate(rows)]
     return spark.createDataFrame(data, FEED_SCHEMA)
 
 
@@ -119,7 +120,8 @@ def test_update_invariants_and_idempotence(spark, batches):
                 unique_by=lambda t: t[0], max_size=40),
        st.integers(1, 7))
 def test_pages_cover_open_rows_once(spark, rows, size):
-    df = store(spark, [(i, "n", Decimal("1.00"), "s", _dt.datetime(2024, 1, 1), o) for i, o in rows])
+    stamp = _dt.datetime(2024, 1, 1)
+    df = store(spark, [(i, "n", Decimal("1.00"), "s", stamp, o) for i, o in rows])
     open_ids = sorted(i for i, o in rows if o is True)
     seen = []
     page = 1

@@ -16,7 +16,8 @@ def test_resume_law(spark, data_dir, tmp_path):
     feed, store = read_feed(spark, root), read_store(spark, root)
     ids = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect())
     last = ids[len(ids) // 2]
-    partial = LenientSync(feed.filter(F.col("batch_id") <= last), store, feed_jobs.resolve_now(spark))
+    now = feed_jobs.resolve_now(spark)
+    partial = LenientSync(feed.filter(F.col("batch_id") <= last), store, now)
     part_path = str(tmp_path / "partial_store")
     partial.new_store.write.parquet(part_path)
 
