@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions import trim_ws, utf16_longer_than
 from syncwright.operators import lenient as L
-from syncwright.operators.ranking import first_k
+from syncwright.operators.ranking import bucketed_rank, first_k
 from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, resolve_now, run_dir
 from syncwright.sources.sinks import append_table, read_back, write_table
@@ -334,16 +334,16 @@ def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Change log of open records: each applied update in batch order.
 
     Written as an append-only table in the run folder and returned as read.
-    Versions rank an id's updates by batch; ids are bounded by the number of
-    batches, so the per-id window holds at most one row per batch.
+    Versions rank an id's updates by batch. A hot id is updated by nearly every
+    batch, so the rank is the bucketed one (batch ids are unique per id), not
+    a window over all of that id's updates.
     """
     resolved = validated_sync(spark, root, "id_update_history", now).resolved
     resolved = resolved.filter(F.col("target") == "open")
-    log = resolved.select(
+    ranked = bucketed_rank(resolved, ["id"], "batch_id", "rank")
+    log = ranked.select(
         "id",
-        F.row_number().over(Window.partitionBy("id").orderBy("batch_id")).cast("long").alias(
-            "version"
-        ),
+        (F.col("rank") + F.lit(1)).alias("version"),
         "batch_id",
         "pos",
         "name",
