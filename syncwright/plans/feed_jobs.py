@@ -21,6 +21,10 @@ from syncwright.sources.tables import STORE_SCHEMA, read_feed, read_store, read_
 
 ERROR_SAMPLE_SIZE = 10
 HOT_ID_COUNT = 20
+# Sketch settings of the estimates: relative standard deviation of the
+# distinct count, and the quantile summary's accuracy (rank error 1/accuracy).
+DISTINCT_RSD = 0.005
+QUANTILE_ACCURACY = 100_000
 
 
 @job
@@ -456,11 +460,15 @@ def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 @job
 def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """HyperLogLog++ estimates of distinct valid ids sent and ids accepted
-    (1% relative standard deviation)."""
+    """HyperLogLog++ estimates of distinct valid ids sent and ids accepted.
+
+    A 0.5% relative standard deviation puts the promised 2% bound at four
+    standard deviations; the sketch is 64 K registers, merged map-side.
+    """
     sync = validated_sync(spark, root, "approx_distinct_ids", now)
-    sent = sync.normalized.agg(F.approx_count_distinct("id", 0.01).alias("sent_ids"))
-    accepted = sync.staged.agg(F.approx_count_distinct("id", 0.01).alias("accepted_ids"))
+    rsd = DISTINCT_RSD
+    sent = sync.normalized.agg(F.approx_count_distinct("id", rsd).alias("sent_ids"))
+    accepted = sync.staged.agg(F.approx_count_distinct("id", rsd).alias("accepted_ids"))
     return sent.crossJoin(accepted).select(
         F.col("sent_ids").cast("double"), F.col("accepted_ids").cast("double")
     )
@@ -470,7 +478,9 @@ def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 def approx_value_quantiles(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Per staged status, approximate 50th, 95th and 99th percentiles of values."""
     staged = validated_sync(spark, root, "approx_value_quantiles", now).staged
-    q = F.percentile_approx(F.col("value").cast("double"), [0.5, 0.95, 0.99], 10000)
+    q = F.percentile_approx(
+        F.col("value").cast("double"), [0.5, 0.95, 0.99], QUANTILE_ACCURACY
+    )
     return staged.groupBy("status").agg(F.count(F.lit(1)).alias("rows"), q.alias("q")).select(
         "status",
         "rows",
