@@ -66,9 +66,13 @@ class LenientSync:
             partial.__dict__["normalized"] = normalized
             partial.__dict__["classified"] = classified
             return partial
-        path = write_table(classified, f"{out_dir}/validated")
+        # Partitioned by acceptance: rejects read only rejected rows and
+        # staging only accepted ones.
+        path = write_table(classified, f"{out_dir}/validated", partition_by=("accepted",))
         done = LenientSync(self.feed, self.store, self.now, validated_path=path)
-        done.__dict__["classified"] = read_back(spark, path, classified)
+        done.__dict__["classified"] = read_back(spark, path, classified).select(
+            *classified.columns
+        )
         done.__dict__["normalized"] = normalized
         return done
 

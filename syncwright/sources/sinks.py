@@ -29,9 +29,13 @@ def write_snapshot(df: DataFrame, path: str, *, inputs: tuple[str, ...] = ()) ->
     return path
 
 
-def write_table(df: DataFrame, path: str) -> str:
-    """Write a derived table (rejects, summaries) as a new Parquet folder."""
-    df.write.mode("errorifexists").parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write a derived table (rejects, summaries) as a new Parquet folder,
+    optionally partitioned so later filters prune whole folders."""
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
