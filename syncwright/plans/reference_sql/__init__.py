@@ -376,11 +376,31 @@ WHERE later_min < fetched_at""",
 }
 
 
+# Strict and lenient outcomes per batch, side by side; both statements share
+# the de-duplicated feed.
+PATH_COMPARISON = _with(
+    LENIENT_NORMALIZED.rstrip() + ",\n"
+    + STRICT_CHECKED.replace(
+        "feed_distinct AS (SELECT DISTINCT ON (batch_id, pos) * FROM feed_rows),", ""
+    ).strip(),
+    """
+SELECT coalesce(o.batch_id, l.batch_id) AS batch_id,
+  NOT o.failed AS strict_applies, NOT l.failed AS lenient_applies,
+  CASE WHEN NOT o.failed THEN coalesce(u.n, 0) END AS strict_updated,
+  l.updated AS lenient_updated, l.rejected AS lenient_rejected, o.strict_error
+FROM outcomes o
+FULL JOIN batch_summary l ON o.batch_id = l.batch_id
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM strict_resolved WHERE open GROUP BY batch_id) u
+  ON o.batch_id = u.batch_id""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name to a standalone DuckDB statement."""
     out = {name: _with(LENIENT_NORMALIZED, sql) for name, sql in LENIENT_SELECTS.items()}
     out.update({name: _with(STRICT_CHECKED, sql) for name, sql in STRICT_SELECTS.items()})
     out.update({name: sql.strip() + "\n" for name, sql in STORE_SELECTS.items()})
+    out["sync_path_comparison"] = PATH_COMPARISON
     for path in sorted(Path(__file__).parent.glob("*.sql")):
         out[path.stem] = path.read_text()
     return out
