@@ -134,3 +134,64 @@ def test_pages_cover_open_rows_once(spark, rows, size):
     assert seen == open_ids
     exported = {r["id"]: r["page"] for r in P.paged(df, size).collect()}
     assert exported == {i: n // size + 1 for n, i in enumerate(open_ids)}
+
+
+S_IDS = st.one_of(st.none(), st.sampled_from(
+    ["5", " 7 ", "12abc", "0.5", "-3", "0", "", " ", "abc", "99", "+4", "2147483648", "1.9"]))
+S_NAMES = st.one_of(st.none(), st.sampled_from(["a", " b ", "", " ", "x" * 256]))
+S_VALUES = st.one_of(st.none(), st.sampled_from(["1", "3.5kg", "abc", "", "1e8", "-2", "0x10"]))
+S_STATUSES = st.one_of(st.none(), st.sampled_from(["ok", "", " ", "s" * 51]))
+S_BATCHES = st.lists(
+    st.lists(st.tuples(S_IDS, S_NAMES, S_VALUES, S_STATUSES), min_size=1, max_size=8),
+    min_size=1, max_size=5,
+)
+
+
+def strict_model(rows):
+    """(failed, strict_error, updated) of one batch, row by row."""
+    def trim(s):
+        return s.strip(JS_WHITESPACE) if s is not None else None
+
+    def lead(pattern, t):
+        if t is None or t == "":
+            return 0.0
+        m = re.match(pattern, t)
+        return float(m.group(0)) if m else None
+
+    error, oversize, ids = None, False, []
+    for pos, (rid, name, value, status) in enumerate(rows):
+        pid = lead(r"[+-]?[0-9]+", trim(rid))
+        nm, st_ = trim(name) or "", trim(status) or ""
+        val = lead(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", trim(value))
+        shown = str(int(pid)) if pid is not None else None
+        msg = None
+        if pid is None or pid <= 0:
+            msg = f"Invalid ID: {'null' if rid is None else rid}"
+        elif nm == "":
+            msg = f"Empty name for record ID: {shown}"
+        elif val is None:
+            msg = f"Invalid value for record ID: {shown}"
+        elif st_ == "":
+            msg = f"Empty status for record ID: {shown}"
+        if msg and error is None:
+            error = f"Failed to update records: Invalid data in record {pos + 1}: {msg}"
+        if (pid is not None and pid > 2147483647) or len(nm) > 255 or len(st_) > 50 \
+                or (val is not None and abs(Decimal(repr(val)).quantize(Decimal("0.01"),
+                                                                      "ROUND_HALF_UP")) >= 10**8):
+            oversize = True
+        if pid is not None:
+            ids.append(int(pid))
+    failed = error is not None or oversize
+    updated = None if failed else len({i for i in ids if i in (1, 99)})
+    return failed, error, updated
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(S_BATCHES)
+def test_strict_update_matches_sequential_model(spark, batches):
+    from syncwright.plans.strict_jobs import StrictUpdate
+
+    job = StrictUpdate(frame(spark, batches), store(spark, STORE_ROWS), NOW)
+    got = {r["batch_id"]: (r["failed"], r["strict_error"], r["updated"])
+           for r in job.summary.collect()}
+    assert got == {b: strict_model(rows) for b, rows in enumerate(batches)}
