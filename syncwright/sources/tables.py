@@ -8,6 +8,7 @@ Tables are addressed as ``{root}/{name}.parquet``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_SCHEMA = T.StructType(
@@ -126,6 +127,27 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table_path(root, "api_payloads"), PAYLOAD_SCHEMA)
 
 
+def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed responses stored one file per fetch, named after the fetch's
+    batch id (``1000000003.json``), in the ``api_payloads`` schema.
+
+    Each file is one body (``wholetext``); the landing time is the file's
+    modification time. Transport fields are null: a landed file is a
+    response that arrived.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+    return raw.select(
+        F.regexp_extract(name, r"^(\d+)", 1).try_cast("long").alias("batch_id"),
+        F.col("_metadata.file_path").alias("endpoint"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+        F.lit(None).cast("string").alias("error_code"),
+        F.lit(None).cast("int").alias("http_status"),
+        F.lit(None).cast("string").alias("status_text"),
+    )
+
+
 def read_catalog(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One catalog snapshot (``sys_schemas``, ``sys_types``, ...)."""
     return read_table(spark, table_path(root, name), CATALOG_SCHEMAS[name])
