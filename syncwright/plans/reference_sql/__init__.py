@@ -318,6 +318,11 @@ strict_latest AS (
 
 STRICT_SELECTS = {
     "coerce_feed": "SELECT batch_id, pos, id, name, value, status, updated_at FROM checked",
+    "strict_rejects": """
+SELECT batch_id, pos, raw_id AS id, error,
+  'Failed to update records: Invalid data in record ' || CAST(pos + 1 AS VARCHAR) || ': ' || error
+    AS message
+FROM errors WHERE error IS NOT NULL""",
     "strict_update_feed": """
 SELECT o.batch_id, o.failed, o.strict_error,
   CASE WHEN NOT o.failed THEN coalesce(u.n, 0) END AS updated,

@@ -110,3 +110,21 @@ def sync_path_comparison(spark: SparkSession, root: str, now=None) -> DataFrame:
         F.col("l.rejected").alias("lenient_rejected"),
         "strict_error",
     )
+
+
+@job
+def strict_rejects(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Every row the strict update would refuse, with its first failing rule's
+    message and the numbered form the service reports -- not only the first
+    bad row of each batch -- so a failed batch can be repaired in one pass."""
+    run = _strict(spark, root, now)
+    return run.checked.filter(F.col("error").isNotNull()).select(
+        "batch_id",
+        "pos",
+        F.col("raw_id").alias("id"),
+        "error",
+        F.concat(
+            F.lit(S.STRICT_PREFIX), (F.col("pos") + F.lit(1)).cast("string"), F.lit(": "),
+            F.col("error"),
+        ).alias("message"),
+    )
