@@ -32,15 +32,23 @@ class LenientSync:
     feed: DataFrame
     store: DataFrame
     now: _dt.datetime
+    # Frames already computed and written (see ``materialized``); when unset
+    # they are derived from the feed.
+    normalized_table: DataFrame | None = None
+    classified_table: DataFrame | None = None
     # Where the validated frame was written, once it has been.
     validated_path: str | None = None
 
     @cached_property
     def normalized(self) -> DataFrame:
+        if self.normalized_table is not None:
+            return self.normalized_table
         return L.field_rule_flags(L.normalize(self.feed, self.now))
 
     @cached_property
     def classified(self) -> DataFrame:
+        if self.classified_table is not None:
+            return self.classified_table
         return L.classify(self.normalized)
 
     def materialized(self, spark: SparkSession, out_dir: str,
@@ -62,19 +70,13 @@ class LenientSync:
         normalized = read_back(spark, normalized_path, self.normalized)
         classified = L.classify(normalized)
         if not validated:
-            partial = LenientSync(self.feed, self.store, self.now)
-            partial.__dict__["normalized"] = normalized
-            partial.__dict__["classified"] = classified
-            return partial
+            return LenientSync(self.feed, self.store, self.now, normalized_table=normalized)
         # Partitioned by acceptance: rejects read only rejected rows and
         # staging only accepted ones.
         path = write_table(classified, f"{out_dir}/validated", partition_by=("accepted",))
-        done = LenientSync(self.feed, self.store, self.now, validated_path=path)
-        done.__dict__["classified"] = read_back(spark, path, classified).select(
-            *classified.columns
-        )
-        done.__dict__["normalized"] = normalized
-        return done
+        table = read_back(spark, path, classified).select(*classified.columns)
+        return LenientSync(self.feed, self.store, self.now, normalized_table=normalized,
+                           classified_table=table, validated_path=path)
 
     @cached_property
     def failures(self) -> DataFrame:
