@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from syncwright.plans import feed_jobs
 
 
-def test_approx_distinct_ids_within_two_percent(spark, data_dir):
-    root = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_ids_within_two_percent(spark, data_dir, folder):
+    root = str(data_dir / folder)
     sync = feed_jobs.lenient_sync(spark, root)
     exact_sent = sync.normalized.select("id").dropna().distinct().count()
     exact_acc = sync.staged.select("id").distinct().count()
@@ -19,8 +21,9 @@ def test_approx_distinct_ids_within_two_percent(spark, data_dir):
     assert abs(est["accepted_ids"] - exact_acc) <= 0.02 * exact_acc
 
 
-def test_approx_quantiles_within_two_percent(spark, data_dir):
-    root = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_quantiles_within_two_percent(spark, data_dir, folder):
+    root = str(data_dir / folder)
     staged = feed_jobs.stage_feed_records(spark, root)
     exact = {}
     for row in staged.groupBy("status").agg(F.sort_array(F.collect_list(
@@ -32,8 +35,9 @@ def test_approx_quantiles_within_two_percent(spark, data_dir):
             assert abs(est - want) <= 0.02 * abs(want) + 1e-9, (row["status"], est, want)
 
 
-def test_heavy_hitters(spark, data_dir):
-    root = str(data_dir / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_heavy_hitters(spark, data_dir, folder):
+    root = str(data_dir / folder)
     rows = feed_jobs.normalize_feed(spark, root)
     n = rows.count()
     per_id = rows.dropna(subset=["id"]).groupBy("id").count()
