@@ -34,8 +34,7 @@ TRANSCRIPTS_DDL = ("conv_id bigint, part bigint, n_turns bigint, formatted strin
 
 
 def _escaped(column: pa.Array, controls: str) -> pa.Array:
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    return pc.replace_substring_regex(column, controls, r"\\\0")
+    return pc.replace_substring_regex(pc.fill_null(column, ""), controls, r"\\\0").cast(pa.large_string())
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,12 +8,27 @@ is no burden, and each round is written down, which also cuts the lineage.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncwright.session import run_dir
 
 
+def smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in the links ``a - b``, each with the smallest id it reaches."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[:len(a)], ends[len(a):]
+    label = np.arange(len(ids))
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+        if (label == before).all():
+            return ids, ids[label]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id of ``links(a, b)`` that is linked with
     a smaller one; ``component`` is the smallest id reachable. Links may come

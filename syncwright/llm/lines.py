@@ -35,7 +35,7 @@ def line_keys(texts: pa.Array, min_chars: int) -> tuple[np.ndarray, pa.Array]:
 
     A key is the line without white space at its ends and with A-Z lower-cased.
     """
-    lines = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), "\n")
+    lines = pc.split_pattern(pc.fill_null(texts, ""), "\n")
     keys = pc.ascii_lower(pc.ascii_trim(lines.flatten(), SPACE))
     rows = pc.list_parent_indices(lines)
     long = pc.greater_equal(pc.utf8_length(keys), min_chars)

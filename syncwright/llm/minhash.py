@@ -6,9 +6,10 @@ of plain MinHash. Documents that agree in a band of six values become
 candidates, and candidates are confirmed on their full shingle sets.
 
 Groups of copies are never expanded into pairs. Documents with equal sets are
-one class. Classes of a bucket are first compared with its smallest member;
-only members that still lie in different components after that are compared
-with each other, which settles every candidate link.
+one class. Classes of a bucket are first compared with its smallest member, its
+center. Links missed by that have an end that isn't linked with the center; such
+outsiders are compared with all that met the same center, inside the tasks, in
+slices of a bounded size. Only links that connect new groups leave a task.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.llm.components import connected_components
+from syncwright.llm.components import connected_components, smallest_reachable
 from syncwright.session import run_dir
 
 BANDS, ROWS = 40, 6  # misses a link at 0.8 once in 190,000 times
 _RANDOM = np.random.default_rng(20240601)
 FACTORS = _RANDOM.integers(0, 2**63, BANDS * ROWS // 2, np.uint64) * np.uint64(2) + np.uint64(1)
 SHIFTS = _RANDOM.integers(0, 2**63, BANDS * ROWS // 2, np.uint64)
+#: Outsiders of a center that one task compares with all that met it.
+OUTSIDERS = 1024
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,7 +45,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text of fewer than ``width`` words is one shingle; one without words has none.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    texts = pc.ascii_lower(pc.fill_null(texts, ""))
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten()
     filled = pc.not_equal(pc.binary_length(words), 0)
@@ -103,23 +106,85 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sign, "id bigint, n_shingles bigint, same binary, bands array<bigint>")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The ``pairs(a, b)`` whose full shingle sets overlap enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs(a, b)`` and whether their full shingle sets overlap enough."""
 
-    def confirm(batches):
+    def compare(batches):
         for batch in batches:
             a, b, left, right = batch.columns
             (x, xb), (y, yb) = shingle_sets(left, width), shingle_sets(right, width)
-            keep = []
+            linked = []
             for i in range(len(batch)):
                 s, t = x[xb[i]:xb[i + 1]], y[yb[i]:yb[i + 1]]
                 both = len(np.intersect1d(s, t, assume_unique=True))
-                keep.append(100 * both >= percent * (len(s) + len(t) - both))
-            keep = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
+                linked.append(100 * both >= percent * (len(s) + len(t) - both))
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(linked, pa.bool_())], names=["a", "b", "linked"])
 
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint"))
+            .select("a", "b", "text_a", "text_b")
+            .mapInArrow(compare, "a bigint, b bigint, linked boolean"))
+
+
+def _overlaps(home: tuple, passing: tuple) -> np.ndarray:
+    """Sizes of the intersections of two lists of sets, as a matrix."""
+    (hashes, bounds), (others, edges) = home, passing
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.argsort(hashes, kind="stable")
+    hashes, owner = hashes[order], owner[order]
+    first, last = (np.searchsorted(hashes, others, side) for side in ("left", "right"))
+    shared = last - first
+    found = np.repeat(first - np.cumsum(shared) + shared, shared) + np.arange(shared.sum())
+    other = np.repeat(np.repeat(np.arange(len(edges) - 1), np.diff(edges)), shared)
+    n = len(bounds) - 1
+    return np.bincount(other * n + owner[found], minlength=(len(edges) - 1) * n).reshape(-1, n)
+
+
+def _outsider_links(compared: DataFrame, groups: DataFrame, texts: DataFrame, width: int,
+                    percent: int) -> DataFrame:
+    """Links ``(a, b)`` of documents that aren't connected with a center they
+    met, to others that met it."""
+    placed = compared.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left") \
+        .select(F.col("b").alias("center"), F.col("a").alias("id"),
+                (F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).alias("outside"))
+    cells = placed.groupBy("center").agg(F.count("*").alias("met"), F.count_if("outside").alias("outsiders")) \
+        .where("met > 1 and outsiders > 0") \
+        .select("center", F.ceil(F.col("outsiders") / OUTSIDERS).alias("slices"))
+    placed = placed.join(cells, "center")
+    rows = placed.where("outside").select(
+        "center", "id", F.expr("pmod(xxhash64(id), slices)").alias("slice"), F.lit(False).alias("passing")).union(
+        placed.select("center", "id", F.explode(F.expr("sequence(0L, slices - 1)")), F.lit(True)))
+
+    def meet(batches):
+        cell, members, ids, home = None, [], None, None
+        for batch in batches:
+            center, part, passing = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            edges = np.flatnonzero((center[1:] != center[:-1]) | (part[1:] != part[:-1])
+                                   | (passing[1:] != passing[:-1])) + 1
+            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)]):
+                if (center[start], part[start]) != cell:
+                    cell, members, home = (center[start], part[start]), [], None
+                if not passing[start]:
+                    members.append(batch[start:end])
+                    continue
+                if not members:
+                    continue  # a slice that no outsider fell into
+                if home is None:
+                    own = pa.concat_batches(members)
+                    ids, home = own.column(3).to_numpy(), shingle_sets(own.column(4), width)
+                sizes = np.diff(home[1])
+                for at in range(start, end, 50):
+                    others = batch[at:min(at + 50, end)]
+                    sets = shingle_sets(others.column(4), width)
+                    both = _overlaps(home, sets)
+                    either = np.diff(sets[1])[:, None] + sizes - both
+                    i, j = np.nonzero(100 * both >= percent * either)
+                    a, b = smallest_reachable(others.column(3).to_numpy()[i], ids[j])
+                    new = a != b
+                    yield pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new])], names=["a", "b"])
+
+    return rows.join(texts, "id").select("center", "slice", "passing", "id", "text") \
+        .repartition("center", "slice").sortWithinPartitions("center", "slice", "passing") \
+        .mapInArrow(meet, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
@@ -156,19 +221,9 @@ def near_duplicates(docs: DataFrame, *, width: int = 5, percent: int = 80,
     texts = stored(texts.join(needed, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     stars = members.where("id <> center").select(F.col("id").alias("a"), F.col("center").alias("b")).distinct()
-    links = stored(_confirmed(stars, texts, width, percent), "links")
-    groups = connected_components(links)
-
-    # What is left: members of one bucket in different groups, neither its center.
-    placed = members.where("size > 2 and id <> center") \
-        .join(groups, "id", "left") \
-        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low < high").select("bucket")
-    placed = placed.join(split, "bucket", "left_semi")
-    rest = placed.toDF("bucket", "a", "group_a").join(placed.toDF("bucket", "b", "group_b"), "bucket") \
-        .where("group_a < group_b").select("a", "b").distinct()
-    more = stored(_confirmed(rest, texts, width, percent), "more_links")
+    compared = stored(_compared(stars, texts, width, percent), "compared")
+    links = compared.where("linked").select("a", "b")
+    more = stored(_outsider_links(compared, connected_components(links), texts, width, percent), "more_links")
 
     groups = connected_components(links.union(more).union(copies))
     return signed.join(groups, "id", "left").select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from syncwright.llm.components import connected_components
+from syncwright.llm.components import connected_components, smallest_reachable
 from syncwright.session import run_dir
 
 #: Members of a cell that one task compares with all of the cell's vectors.
@@ -52,20 +52,6 @@ def _linked(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndar
     return i[keep], j[keep]
 
 
-def _smallest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in the links ``a - b``, each with the smallest id it reaches."""
-    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = ends[:len(a)], ends[len(a):]
-    label = np.arange(len(ids))
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        label = label[label]
-        if (label == before).all():
-            return ids, ids[label]
-
-
 def near_vectors(table: DataFrame, *, cosine: float = 0.9, id_column: str = "vec_id",
                  vector_column: str = "embedding") -> DataFrame:
     """Link all vectors whose cosine is at least ``cosine``.
@@ -196,7 +182,7 @@ def _compared(classes: DataFrame, cosine: float, dtype: str) -> DataFrame:
                     different = others[i] != ids[j]
                     i, j = i[different], j[different]
                     totals += np.bincount(j, copies[i], len(ids)).astype(np.int64)
-                    a, b = _smallest_reachable(others[i], ids[j])
+                    a, b = smallest_reachable(others[i], ids[j])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=["id", "other", "n"])
         if units is not None:
