@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from syncwright.llm.words import spaced_words
 
 #: Words a worker keeps before it starts afresh.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 500_000
 
 # A merge's rank is the id of the token it makes. The lowest rank and the first
 # place holding it are found as one minimum, rank * 2^32 + place.
@@ -63,7 +63,7 @@ class BytePairs:
     def __init__(self, path: str, pattern: str):
         self.ranks, self.pattern = read_ranks(path), regex.compile(pattern)
         self.words: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self._table("merges", dict(zip(("first", "second", "id"), np.array(merges, np.int64).T)))
@@ -96,8 +96,8 @@ class BytePairs:
             if (rank := self.ranks.get(piece.encode())) is not None:
                 self.words[piece] = rank.to_bytes(4, "little")
         new = [p for p in new if p not in self.words]
-        for at in range(0, len(new), 50_000):
-            some = new[at:at + 50_000]
+        for at in range(0, len(new), 25_000):
+            some = new[at:at + 25_000]
             self.words.update(zip(some, self.merged([p.encode() for p in some])))
         for word, own in parts.items():
             self.words[word] = b"".join(map(self.words.__getitem__, own))
@@ -131,22 +131,27 @@ def _byte_pairs(path: str, pattern: str) -> BytePairs:
 
 
 def encode_texts(docs: DataFrame, ranks: str, pattern: str, *, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text.
 
     ``ranks`` is the path of a rank file, ``pattern`` splits texts into the
     parts that are encoded separately. There are no special tokens. Returns
     ``doc_id, ids`` (little-endian unsigned 32-bit); null and empty texts have
-    none. One row per input row.
+    none. With ``decoded`` the ids are decoded again in the same task, as
+    :func:`decode_ids` does, into ``content``. One row per input row.
     """
 
     def encode(batches):
+        pairs = _byte_pairs(ranks, pattern)
         for batch in batches:
-            ids = _byte_pairs(ranks, pattern).encode(batch.column(1).to_pylist())
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = pairs.encode(batch.column(1).to_pylist())
+            columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["content"] = pa.array(pairs.decode(ids), pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(docs[id_column].cast("bigint"), docs[text_column].cast("string")) \
-        .mapInArrow(encode, "doc_id bigint, ids binary")
+        .mapInArrow(encode, "doc_id bigint, ids binary" + ", content binary" * decoded)
 
 
 def decode_ids(encoded: DataFrame, ranks: str, pattern: str) -> DataFrame:

@@ -83,8 +83,9 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
 def encoded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text they decode to."""
     ranks = _tokenizer(tokenizers, "byte_bpe_50k.tiktoken")
-    encoded = bytepairs.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), ranks, BYTE_LEVEL_PATTERN)
-    return bytepairs.decode_ids(encoded, ranks, BYTE_LEVEL_PATTERN).select(
+    encoded = bytepairs.encode_texts(spark.read.parquet(f"{root}/documents.parquet"), ranks,
+                                     BYTE_LEVEL_PATTERN, decoded=True)
+    return encoded.select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
 

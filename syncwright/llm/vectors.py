@@ -171,6 +171,8 @@ def _compared(classes: DataFrame, cosine: float, dtype: str) -> DataFrame:
                 if not passing[start]:
                     members.append(part)
                     continue
+                if not members:
+                    continue  # a slice that no member fell into
                 if units is None:
                     own = pa.concat_batches(members)
                     ids, units = own.column(2).to_numpy(), _units(own.column(4).to_pylist(), dtype)
