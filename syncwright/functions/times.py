@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # ISO 8601 date-time: date, 'T', hours and minutes, optional seconds with an
 # optional fraction, then 'Z', an offset (+hh:mm) or no zone at all.
 ISO_DATETIME = (
-    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2})?)(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(?::\d{2})?)(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -33,7 +33,7 @@ def iso_to_utc(text: Column) -> Column:
     Spark's own timestamp parser reads the instant, and the result is built
     from epoch microseconds so the session time zone never enters.
     """
-    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.rlike(r"(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
     micros = F.unix_micros(zoned.try_cast("timestamp"))
     millis_floor = micros - F.pmod(micros, F.lit(1000))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

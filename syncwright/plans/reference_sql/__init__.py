@@ -408,4 +408,9 @@ def reference_sql() -> dict[str, str]:
     out["sync_path_comparison"] = PATH_COMPARISON
     for path in sorted(Path(__file__).parent.glob("*.sql")):
         out[path.stem] = path.read_text()
+    shared = Path(__file__).parent / "table_types" / "definitions.sql"
+    for path in sorted(shared.parent.glob("*.sql")):
+        if path != shared:
+            out[path.stem] = shared.read_text().rstrip() + ("\n" if path.read_text().startswith("SELECT") else ",\n") \
+                + path.read_text()
     return out

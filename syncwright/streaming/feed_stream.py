@@ -28,7 +28,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +36,7 @@ from syncwright.operators.update import apply_updates, winners
 from syncwright.plans.lenient import LenientSync
 from syncwright.sources.sinks import read_back, write_snapshot, write_table
 from syncwright.sources.tables import FEED_SCHEMA
-from syncwright.streaming.payload_stream import stream_table
+from syncwright.streaming.payload_stream import is_folder, stream_table
 
 # Landed rows are partitioned by batch_id modulo this many buckets.
 LANDING_BUCKETS = 64
@@ -101,12 +100,9 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
 
 def _previous(spark: SparkSession, out_dir: str) -> dict:
     """The last published version's tables, or nothing before the first epoch."""
-    try:
-        path = latest_outputs(spark, out_dir)
-    except AnalysisException:
-        return {}  # no version has been published yet
+    path = latest_outputs(spark, out_dir) if is_folder(spark, f"{out_dir}/versions_log") else None
     if path is None:
-        return {}
+        return {}  # no version has been published yet
     return {name: spark.read.parquet(f"{path}/{name}") for name in ("summary", "rejects", "staged")}
 
 

@@ -23,13 +23,25 @@ from syncwright.sources.tables import PAYLOAD_SCHEMA
 OUTCOME_COLUMNS = ["batch_id", "fetched", "failure_status", "message", "fetched_at"]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on whatever storage it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per_trigger=None):
-    """A file stream over ``{folder}/{table}.parquet`` files (or a folder of
-    Parquet files when ``table`` is None), with a declared schema."""
+    """A file stream over the table ``{folder}/{table}.parquet``, one file or a
+    folder of part files (or over ``folder`` itself when ``table`` is None), with
+    a declared schema."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if table is not None:
+        path = f"{folder}/{table}.parquet"
+        if is_folder(spark, path):
+            return reader.parquet(path)
+        # A single file can't be streamed by its own path.
         reader = reader.option("pathGlobFilter", f"{table}.parquet")
     return reader.parquet(folder)
 

@@ -119,6 +119,10 @@ def test_updated_at_or_now(spark):
     assert one(spark, lambda c: updated_at_or_now(c, NOW), " ") is None
 
 
+def test_iso_to_utc_refuses_a_line_feed_at_the_end(spark):
+    assert one(spark, iso_to_utc, "2024-01-01T00:00:00Z\n") is None
+
+
 def test_iso_to_utc_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
