@@ -18,6 +18,8 @@ those arrays stay small.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,28 @@ UPDATE_PROCEDURE = "sp_UpdateOpenRecords"
 RECORD_PARAMETER = "@RecordData"
 CONTRACT_SCHEMA = "dbo"
 
-ISSUE_NO_TYPE = f'User-defined table type "{RECORD_TYPE}" does not exist'
-ISSUE_NO_PROC = f'Stored procedure "{UPDATE_PROCEDURE}" does not exist'
-ISSUE_NO_PARAM = f"Stored procedure missing {RECORD_PARAMETER} parameter"
+
+class Contract(NamedTuple):
+    """Names of the objects that a database needs to take record updates."""
+
+    record_type: str = RECORD_TYPE
+    procedure: str = UPDATE_PROCEDURE
+    parameter: str = RECORD_PARAMETER
+
+    @property
+    def no_type(self) -> str:
+        return f'User-defined table type "{self.record_type}" does not exist'
+
+    @property
+    def no_procedure(self) -> str:
+        return f'Stored procedure "{self.procedure}" does not exist'
+
+    @property
+    def no_parameter(self) -> str:
+        return f"Stored procedure missing {self.parameter} parameter"
+
+
+RECORD_CONTRACT = Contract()
 
 # Type names whose columns print a length, and those that print
 # precision and scale; nchar and nvarchar lengths are stored in bytes.
@@ -229,18 +250,20 @@ def _databases(cat: Catalog) -> DataFrame:
     return dbs.distinct()
 
 
-def _record_parameters(cat: Catalog) -> DataFrame:
-    """``@RecordData`` parameters of ``dbo.sp_UpdateOpenRecords`` whose type
-    exists, with the type name; and the dbs where that procedure exists."""
+def _record_parameters(
+    cat: Catalog, contract: Contract = RECORD_CONTRACT
+) -> tuple[DataFrame, DataFrame]:
+    """The dbs where the contract's procedure exists in schema ``dbo``, and its
+    record parameters whose type exists, with the type name."""
     dbo = cat.schemas.filter(F.col("name") == CONTRACT_SCHEMA).select("db", "schema_id")
     procs = (
-        cat.procedures.filter(F.col("name") == UPDATE_PROCEDURE)
+        cat.procedures.filter(F.col("name") == contract.procedure)
         .join(dbo, ["db", "schema_id"], "left_semi")
         .select("db", "object_id")
     )
     types = cat.types.select("db", "user_type_id", F.col("name").alias("type_name"))
     params = (
-        cat.parameters.filter(F.col("name") == RECORD_PARAMETER)
+        cat.parameters.filter(F.col("name") == contract.parameter)
         .join(procs, ["db", "object_id"], "left_semi")
         .join(types, ["db", "user_type_id"])
         .groupBy("db")
@@ -264,17 +287,17 @@ def record_parameter_details(cat: Catalog) -> DataFrame:
     )
 
 
-def audit_record_contract(cat: Catalog) -> DataFrame:
+def audit_record_contract(cat: Catalog, contract: Contract = RECORD_CONTRACT) -> DataFrame:
     """Per database: existence flags and the ordered list of contract issues."""
     type_dbs = (
-        cat.table_types.filter(F.col("name") == RECORD_TYPE).select("db").distinct()
+        cat.table_types.filter(F.col("name") == contract.record_type).select("db").distinct()
         .withColumn("type_exists", F.lit(True))
     )
     proc_dbs = (
-        cat.procedures.filter(F.col("name") == UPDATE_PROCEDURE).select("db").distinct()
+        cat.procedures.filter(F.col("name") == contract.procedure).select("db").distinct()
         .withColumn("proc_exists", F.lit(True))
     )
-    _, params = _record_parameters(cat)
+    _, params = _record_parameters(cat, contract)
     joined = (
         _databases(cat)
         .join(type_dbs, "db", "left")
@@ -283,18 +306,18 @@ def audit_record_contract(cat: Catalog) -> DataFrame:
     )
     type_exists = F.coalesce(F.col("type_exists"), F.lit(False))
     proc_exists = F.coalesce(F.col("proc_exists"), F.lit(False))
-    param_issue = F.when(F.col("p").isNull(), F.lit(ISSUE_NO_PARAM)).when(
-        F.col("p.type_name") != RECORD_TYPE,
+    param_issue = F.when(F.col("p").isNull(), F.lit(contract.no_parameter)).when(
+        F.col("p.type_name") != contract.record_type,
         F.concat(
-            F.lit(f"{RECORD_PARAMETER} parameter type is "),
+            F.lit(f"{contract.parameter} parameter type is "),
             F.col("p.type_name"),
-            F.lit(f", expected {RECORD_TYPE}"),
+            F.lit(f", expected {contract.record_type}"),
         ),
     )
     issues = F.array_compact(
         F.array(
-            F.when(~type_exists, F.lit(ISSUE_NO_TYPE)),
-            F.when(~proc_exists, F.lit(ISSUE_NO_PROC)),
+            F.when(~type_exists, F.lit(contract.no_type)),
+            F.when(~proc_exists, F.lit(contract.no_procedure)),
             F.when(proc_exists, param_issue),
         )
     )

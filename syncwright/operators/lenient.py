@@ -198,6 +198,14 @@ def rejects(classified: DataFrame) -> DataFrame:
     )
 
 
+def message_lists(rejected: DataFrame) -> DataFrame:
+    """``batch_id, messages``: each batch's reject messages by position."""
+    lists = rejected.groupBy("batch_id").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "message"))).alias("l")
+    )
+    return lists.select("batch_id", F.transform("l", lambda x: x["message"]).alias("messages"))
+
+
 def staging_rule(long_status: Column, value_cents: Column, time_ok: Column) -> Column:
     """The first staging rule an accepted row breaks, or null."""
     return (

@@ -104,10 +104,8 @@ def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
     (``feed_rejects``) is the scalable form of the same data.
     """
     sync = validated_sync(spark, root, "batch_error_list")
-    lists = sync.rejects.groupBy("batch_id").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "message"))).alias("l")
-    )
-    errors = F.coalesce(F.transform("l", lambda x: x["message"]), F.array().cast("array<string>"))
+    lists = L.message_lists(sync.rejects)
+    errors = F.coalesce("messages", F.array().cast("array<string>"))
     return (
         _batches(sync)
         .join(lists, "batch_id", "left")

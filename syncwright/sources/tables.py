@@ -104,6 +104,10 @@ CATALOG_SCHEMAS = {
 }
 
 
+# The database that each batch is meant for (``feed_targets``, ``payload_targets``).
+TARGET_SCHEMA = _struct(("batch_id", T.LongType()), ("db", _S))
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -127,6 +131,12 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table_path(root, "api_payloads"), PAYLOAD_SCHEMA)
 
 
+def read_targets(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``batch_id, db``: one target database per batch, repeated rows removed."""
+    targets = read_table(spark, table_path(root, name), TARGET_SCHEMA)
+    return targets.groupBy("batch_id").agg(F.min("db").alias("db"))
+
+
 def read_payload_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses stored one file per fetch, named after the fetch's
     batch id (``1000000003.json``), in the ``api_payloads`` schema.
