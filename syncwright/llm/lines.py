@@ -128,11 +128,15 @@ def shared_lines(docs: DataFrame, *, min_chars: int, min_docs: int, id_column: s
 
     found = docs.select(docs[id_column].cast("bigint"), docs[text_column].cast("string")) \
         .where(docs[id_column].isNotNull()).mapInArrow(suspects, "id bigint, line binary")
-    path = f"{run_dir(spark, 'shared_lines')}/suspects"
-    found.write.parquet(path)
-    found = spark.read.parquet(path)
+    folder = run_dir(spark, "shared_lines")
+    found.write.parquet(f"{folder}/suspects")
+    found = spark.read.parquet(f"{folder}/suspects")
     shared = found.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("id").alias("keeper")) \
         .where(F.col("n_docs") >= min_docs)
+    # Joined straight from its aggregation, a line that very many documents hold
+    # would stay in one task; read from a table, adaptive execution can split it.
+    shared.write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
     return found.join(shared, "line").where("id < keeper") \
         .groupBy("id").agg(F.collect_set("line").alias("lines"))
 
