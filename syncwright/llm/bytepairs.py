@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding in SQL, on a DuckDB connection per worker.
 
-Encoding is a recursive query over rows ``(word, place, token)``: in every
-step the neighbours of each word join the merge table, and the word's leftmost
-pair of the lowest rank becomes one token, until no word has such a pair.
-Decoding joins ids with the vocabulary and aggregates their bytes in order.
-Words are encoded once per worker, not once per occurrence.
+Encoding is a recursive query over rows ``(word, place, token pair)``: in every
+step each word's neighbouring tokens join the merge table, and the word's
+leftmost pair of the lowest rank becomes one token, until no word has such a
+pair. Decoding joins ids with the vocabulary and aggregates their bytes in
+order. Words are encoded once per worker, not once per occurrence.
 """
 
 from __future__ import annotations
@@ -16,31 +16,40 @@ import itertools
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from syncwright.llm.words import spaced_words
-
-#: Words a worker keeps before it starts afresh.
-KNOWN_WORDS = 500_000
-
-# A merge's rank is the id of the token it makes. The lowest rank and the first
-# place holding it are found as one minimum, rank * 2^32 + place.
+#: Parts of texts a worker keeps before it starts afresh.
+KNOWN_PARTS = 500_000
+#: Bytes of text encoded at a time; a longer text is taken alone.
+SLICE_BYTES = 4 << 20
+#: Bytes of a short word.
+SHORT = 64
+#: Stands for the follower of a word's last token.
+NO_TOKEN = (1 << 20) - 1
+
+# A row is a token and its follower, packed as id * 2^20 + next id (2^20 - 1 at a
+# word's end). A merge's rank is the id of the token it makes; the lowest rank
+# and the first place holding it are found as one minimum, rank * 2^32 + place.
+# Steps pile up, which is fastest for short words; the keys given for long ones
+# make each step replace the one before.
 CONTRACT = """
-WITH RECURSIVE tokens(word, place, id, step) AS (
-    SELECT word, place, id, 0 FROM bytes
+WITH RECURSIVE tokens(word, place, pair, step) {keys} AS (
+    SELECT word, place, pair, 0 FROM bytes
     UNION ALL
     (WITH best AS MATERIALIZED (
-        SELECT a.word, min(merges.id * 4294967296 + a.place) AS best
-        FROM tokens a JOIN tokens b ON b.word = a.word AND b.place = a.place + 1
-        JOIN merges ON merges.first = a.id AND merges.second = b.id
-        GROUP BY a.word)
-    SELECT word, CASE WHEN place > best % 4294967296 THEN place - 1 ELSE place END,
-        CASE WHEN place = best % 4294967296 THEN best // 4294967296 ELSE id END, step + 1
-    FROM tokens JOIN best USING (word)
-    WHERE place <> best % 4294967296 + 1)
+        SELECT word, min((made << 32) + place) AS best
+        FROM tokens JOIN merges USING (pair) GROUP BY word),
+    chosen AS MATERIALIZED (SELECT word, best & 4294967295 AS spot, best >> 32 AS made FROM best)
+    SELECT word, place - (place > spot)::BIGINT, CASE place - spot
+            WHEN 1 THEN (made << 20) + (pair & 1048575)
+            WHEN -1 THEN (pair >> 20 << 20) + made
+            ELSE pair END, step + 1
+    FROM tokens JOIN chosen USING (word)
+    WHERE place <> spot)
 )
-SELECT word, list(id ORDER BY place) AS ids
+SELECT word, list(pair >> 20 ORDER BY place) AS ids
 FROM tokens JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step)
 GROUP BY word ORDER BY word
 """
@@ -62,11 +71,13 @@ class BytePairs:
 
     def __init__(self, path: str, pattern: str):
         self.ranks, self.pattern = read_ranks(path), regex.compile(pattern)
-        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
-        merges = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
+        if max(self.ranks.values()) >= NO_TOKEN:
+            raise ValueError(f"{path} has ranks of {NO_TOKEN} or more")
+        merges = [((self.ranks[t[:i]] << 20) + self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self._table("merges", dict(zip(("first", "second", "id"), np.array(merges, np.int64).T)))
+        self._table("merges", dict(zip(("pair", "made"), np.array(merges, np.int64).T)))
         self._table("vocabulary", {"id": list(self.ranks.values()), "piece": [t.hex() for t in self.ranks]})
 
     def _table(self, name: str, columns: dict) -> None:
@@ -80,40 +91,42 @@ class BytePairs:
             return []
         sizes = np.array([len(p) for p in pieces])
         single = np.array([self.ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
+        ends = np.cumsum(sizes)
+        ids = single[np.frombuffer(b"".join(pieces), np.uint8)]
+        followers = np.append(ids[1:], NO_TOKEN)
+        followers[ends - 1] = NO_TOKEN
         self._table("bytes", {
             "word": np.repeat(np.arange(len(pieces)), sizes),
-            "place": np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes),
-            "id": single[np.frombuffer(b"".join(pieces), np.uint8)]})
-        ids = self.db.sql(CONTRACT).to_arrow_table()["ids"].combine_chunks()
+            "place": np.arange(len(ids)) - np.repeat(ends - sizes, sizes),
+            "pair": (ids << 20) + followers})
+        keys = "USING KEY (word, place)" if sizes.max() > SHORT else ""
+        ids = self.db.sql(CONTRACT.format(keys=keys)).to_arrow_table()["ids"].combine_chunks()
         flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
         return [flat[a:b].tobytes() for a, b in itertools.pairwise(ends)]
 
-    def learn(self, words: set[str]) -> None:
-        """Encode words, each given with the space before it."""
-        parts = {word: self.pattern.findall(word) for word in words}
-        new = {p for own in parts.values() for p in own if p not in self.words}
-        for piece in new:
-            if (rank := self.ranks.get(piece.encode())) is not None:
-                self.words[piece] = rank.to_bytes(4, "little")
-        new = [p for p in new if p not in self.words]
-        for at in range(0, len(new), 25_000):
-            some = new[at:at + 25_000]
-            self.words.update(zip(some, self.merged([p.encode() for p in some])))
-        for word, own in parts.items():
-            self.words[word] = b"".join(map(self.words.__getitem__, own))
+    def learn(self, parts: set[str]) -> None:
+        """Encode parts of texts: those that are tokens directly, others by merges."""
+        unknown = []
+        for part in parts:
+            if (rank := self.ranks.get(part.encode())) is None:
+                unknown.append(part)
+            else:
+                self.parts[part] = rank.to_bytes(4, "little")
+        short = [part for part in unknown if len(part.encode()) <= SHORT]
+        long = [part for part in unknown if len(part.encode()) > SHORT]
+        for some in [long, *(short[at:at + 25_000] for at in range(0, len(short), 25_000))]:
+            self.parts.update(zip(some, self.merged([part.encode() for part in some])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids (little-endian unsigned 32-bit) of each text."""
-        split = []
-        for text in texts:
-            first, rest = spaced_words(text or "")
-            split.append([first, *(" " + word for word in rest)])
-        missing = {w for words in split for w in words if w not in self.words}
-        if len(self.words) + len(missing) > KNOWN_WORDS:
-            self.words.clear()
-            missing = set(itertools.chain.from_iterable(split))
+        split = [self.pattern.findall(text or "") for text in texts]
+        needed = set().union(*split)
+        missing = needed.difference(self.parts)
+        if len(self.parts) + len(missing) > KNOWN_PARTS:
+            self.parts.clear()
+            missing = needed
         self.learn(missing)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
 
     def decode(self, packed: list[bytes]) -> list[bytes]:
         """The bytes that each list of packed ids stands for."""
@@ -125,6 +138,13 @@ class BytePairs:
         return [bytes.fromhex(found.get(i, "")) for i in range(len(packed))]
 
 
+def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """The batch in runs of rows with about :data:`SLICE_BYTES` of text each."""
+    before = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    edges = np.flatnonzero(np.diff(before // SLICE_BYTES)) + 1
+    return [batch[a:b] for a, b in itertools.pairwise([0, *edges.tolist(), len(batch)])]
+
+
 @functools.lru_cache(maxsize=2)
 def _byte_pairs(path: str, pattern: str) -> BytePairs:
     return BytePairs(path, pattern)
@@ -143,7 +163,7 @@ def encode_texts(docs: DataFrame, ranks: str, pattern: str, *, id_column: str =
 
     def encode(batches):
         pairs = _byte_pairs(ranks, pattern)
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_slices, batches)):
             ids = pairs.encode(batch.column(1).to_pylist())
             columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())}
             if decoded:
