@@ -1,10 +1,8 @@
 """Open records and pages of them, ordered by id.
 
-A shallow page is a top-k: each partition keeps its ``page * page_size``
-smallest ids, so memory per task is bounded by that product. Past
-:data:`TOP_K_LIMIT` rows that bound stops being small, so deep pages (and the
-full paged export) rank every open row with the bucketed rank instead, whose
-tasks hold at most one id bucket each.
+Rows are counted per bucket of ids first. A page then ranks only the buckets
+it overlaps, so its cost does not depend on how deep it lies, and the full
+export ranks every bucket on its own.
 """
 
 from __future__ import annotations
@@ -12,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.operators.ranking import bucketed_rank
+from syncwright.operators.ranking import ID_LEVELS, bucket_offsets, bucketed_rank
 
 RECORD_COLUMNS = ["id", "name", "value", "status", "updated_at"]
-TOP_K_LIMIT = 100_000
 
 
 def open_records(store: DataFrame) -> DataFrame:
@@ -30,7 +27,7 @@ def open_total(store: DataFrame) -> DataFrame:
 
 def ranked_open(store: DataFrame) -> DataFrame:
     """Open records with ``rank``, their 0-based position by id."""
-    return bucketed_rank(open_records(store), [], "id", "rank")
+    return bucketed_rank(open_records(store), [], "id", "rank", levels=ID_LEVELS)
 
 
 def page(store: DataFrame, page_no: int, page_size: int) -> DataFrame:
@@ -40,15 +37,16 @@ def page(store: DataFrame, page_no: int, page_size: int) -> DataFrame:
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
-    offset = (page_no - 1) * page_size
-    if offset + page_size <= TOP_K_LIMIT:
-        rows = open_records(store).orderBy("id").offset(offset).limit(page_size)
-    else:
-        rows = (
-            ranked_open(store)
-            .filter((F.col("rank") >= offset) & (F.col("rank") < offset + page_size))
-            .drop("rank")
-        )
+    start = (page_no - 1) * page_size
+    end = start + page_size
+    rows = open_records(store)
+    buckets = bucket_offsets(rows, [], "id", levels=ID_LEVELS)
+    overlapped = buckets.filter((F.col("offset") < end) & (F.col("offset") + F.col("rows") > start))
+    rows = (
+        bucketed_rank(rows, [], "id", "rank", offsets=overlapped)
+        .filter((F.col("rank") >= start) & (F.col("rank") < end))
+        .orderBy("id")
+    )
     # The total is a single row, so broadcasting it is size-safe.
     return rows.crossJoin(F.broadcast(open_total(store))).select(
         *RECORD_COLUMNS,

@@ -22,6 +22,69 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
+#: Levels of buckets over the first that any 64-bit id needs.
+ID_LEVELS = 2
+
+
+def _added(a: Column, b: Column) -> Column:
+    return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+
+def carried(
+    buckets: DataFrame,
+    group_cols: Sequence[str],
+    value: str,
+    out_col: str,
+    *,
+    combine=F.sum,
+    merge=_added,
+    descending: bool = False,
+    width: int = DEFAULT_BUCKET_WIDTH,
+    levels: int = 0,
+) -> DataFrame:
+    """Add ``out_col``: ``combine`` of ``value`` over the buckets of the same group
+    before each one (after it when ``descending``).
+
+    ``buckets`` has one row per group and ``bucket``. With ``levels`` 0 one window
+    goes over a group's buckets, which suits dense numbers. Sparse numbers give
+    as many buckets as rows; each further level gathers ``width`` buckets into one,
+    so that no window holds more than ``width`` rows. ``merge`` joins the results of
+    two levels.
+    """
+    group = list(group_cols)
+    order = F.col("bucket").desc() if descending else F.col("bucket")
+
+    def before(*keys: str) -> Column:
+        return combine(value).over(
+            Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        )
+
+    if levels == 0:
+        return buckets.withColumn(out_col, merge(before(*group), F.lit(None)))
+    higher = f"__carried_{levels}"
+    placed = buckets.withColumn("__above", F.floor(F.col("bucket") / F.lit(width)))
+    above = placed.groupBy(*group, F.col("__above").alias("bucket")).agg(combine(value).alias(value))
+    above = carried(above, group, value, higher, combine=combine, merge=merge,
+                    descending=descending, width=width, levels=levels - 1)
+    above = above.select(*group, F.col("bucket").alias("__above"), higher)
+    return (
+        placed.join(above, [*group, "__above"])
+        .withColumn(out_col, merge(before(*group, "__above"), F.col(higher)))
+        .drop("__above", higher)
+    )
+
+
+def bucket_offsets(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    width: int = DEFAULT_BUCKET_WIDTH,
+    levels: int = 0,
+) -> DataFrame:
+    """Per group and ``bucket`` of ``order_col``: its ``rows`` and the rows before it."""
+    bucket = F.floor(F.col(order_col) / F.lit(width)).alias("bucket")
+    counts = df.groupBy(*group_cols, bucket).agg(F.count(F.lit(1)).alias("rows"))
+    return carried(counts, group_cols, "rows", "offset", width=width, levels=levels)
 
 
 def bucketed_rank(
@@ -30,26 +93,25 @@ def bucketed_rank(
     order_col: str,
     out_col: str,
     width: int = DEFAULT_BUCKET_WIDTH,
+    levels: int = 0,
+    offsets: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the 0-based rank of each row by ``order_col`` within
-    ``group_cols`` (an empty sequence ranks the whole frame)."""
+    ``group_cols`` (an empty sequence ranks the whole frame).
+
+    ``levels`` is explained at :func:`carried`. ``offsets`` may pass some rows of
+    :func:`bucket_offsets`; only the rows in those buckets are ranked and returned.
+    """
     group = list(group_cols)
-    bucket = "__rank_bucket"
-    with_bucket = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(width)))
-    counts = with_bucket.groupBy(*group, bucket).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    if group:
-        before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-    offsets = counts.select(
-        *group, bucket, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
-    )
-    inner = Window.partitionBy(*group, bucket).orderBy(order_col)
+    if offsets is None:
+        offsets = bucket_offsets(df, group, order_col, width, levels)
+    offsets = offsets.select(*group, F.col("bucket").alias("__bucket"), F.col("offset").alias("__offset"))
+    inner = Window.partitionBy(*group, "__bucket").orderBy(order_col)
     return (
-        with_bucket.join(offsets, [*group, bucket])
+        df.withColumn("__bucket", F.floor(F.col(order_col) / F.lit(width)))
+        .join(offsets, [*group, "__bucket"])
         .withColumn(out_col, F.col("__offset") + F.row_number().over(inner) - F.lit(1))
-        .drop(bucket, "__offset")
+        .drop("__bucket", "__offset")
     )
 
 

@@ -112,8 +112,8 @@ def batch_outcomes(checked: DataFrame) -> DataFrame:
 
 def staged_rows(checked: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Rows of passing batches, typed for staging, least position per id."""
-    ok = outcomes.filter(~F.col("failed")).select("batch_id")
-    rows = checked.join(ok, "batch_id", "left_semi")
+    failed = outcomes.filter("failed").select("batch_id")
+    rows = checked.join(failed, "batch_id", "left_anti")
     first = rows.groupBy("batch_id", "id").agg(
         F.min(F.struct("pos", "name", "value", "status", "updated_at")).alias("r")
     )

@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 from syncwright.functions import trim_ws, utf16_longer_than
 from syncwright.operators import lenient as L
-from syncwright.operators.ranking import bucketed_rank, first_k
+from syncwright.operators.ranking import ID_LEVELS, bucketed_rank, first_k
 from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, resolve_now, run_dir
-from syncwright.sources.sinks import append_table, read_back, write_table
-from syncwright.sources.tables import STORE_SCHEMA, read_feed, read_store, read_table, table_path
+from syncwright.sources.sinks import append_table, read_back, write_snapshot, write_table
+from syncwright.sources.tables import (
+    STORE_SCHEMA,
+    is_folder,
+    read_feed,
+    read_store,
+    read_table,
+    table_path,
+)
 
 ERROR_SAMPLE_SIZE = 10
 HOT_ID_COUNT = 20
@@ -144,9 +151,18 @@ def stage_feed_records(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 @job
-def failed_feed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """Batches failing staging, with the first offending accepted row and rule."""
-    return validated_sync(spark, root, "failed_feed_batches", now).failures
+def failed_feed_batches(spark: SparkSession, root: str, now=None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Batches failing staging, with the first offending accepted row and rule.
+
+    Their feed rows are quarantined in ``{out_dir}/quarantined`` as they landed, to
+    be mended and sent again; the list itself is in ``{out_dir}/failed_batches``.
+    """
+    out = out_dir or run_dir(spark, "failed_feed_batches")
+    sync = lenient_sync(spark, root, now).materialized(spark, out)
+    failures = read_back(spark, write_table(sync.failures, f"{out}/failed_batches"), sync.failures)
+    write_table(sync.feed.join(failures.select("batch_id"), "batch_id", "left_semi"), f"{out}/quarantined")
+    return failures
 
 
 @job
@@ -179,27 +195,29 @@ def synced_record_store(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 @job
 def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None = None,
-                     store_path: str | None = None) -> DataFrame:
+                     store_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Apply only batches above ``last`` to the store at ``store_path`` (default:
-    the folder's store), writing the new snapshot and, beside it, the highest
-    batch id judged so far, from which the next run resumes.
+    the folder's store), writing the new snapshot to ``{out_dir}/store``.
 
-    With ``last`` None every batch is applied. Batches at or below ``last``
-    are never read (the filter reaches the Parquet scan).
+    ``{out_dir}/progress`` holds the highest batch id applied, from which the next
+    run resumes; failed batches don't count. It is written before the snapshot, so
+    every finished snapshot has its marker. With ``last`` None every batch is
+    applied. Batches at or below ``last`` are never read (the filter reaches the
+    Parquet scan).
     """
     now = resolve_now(spark, now)
     feed = read_feed(spark, root)
     if last is not None:
         feed = feed.filter(F.col("batch_id") > F.lit(last))
     store_path = store_path or table_path(root, "record_store")
-    sync = LenientSync(feed, read_table(spark, store_path, STORE_SCHEMA), now)
-    out = run_dir(spark, "resume_sync_feed")
-    paths = sync.run(spark, out, store_path=store_path)
-    marker = read_back(spark, paths["summary"], sync.summary).agg(
+    out = out_dir or run_dir(spark, "resume_sync_feed")
+    sync = LenientSync(feed, read_table(spark, store_path, STORE_SCHEMA), now).materialized(spark, out)
+    applied = sync.classified.select("batch_id").join(sync.failures, "batch_id", "left_anti").agg(
         F.coalesce(F.max("batch_id"), F.lit(last).cast("long")).alias("highest_batch_id")
     )
-    write_table(marker, f"{out}/progress")
-    return read_back(spark, paths["store"], sync.new_store)
+    write_table(applied, f"{out}/progress")
+    path = write_snapshot(sync.new_store, f"{out}/store", inputs=(store_path,))
+    return read_back(spark, path, sync.new_store)
 
 
 # -- whole-feed reports -------------------------------------------------------
@@ -252,12 +270,11 @@ def reject_rule_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _valid_id_counts(sync: LenientSync) -> tuple[DataFrame, DataFrame]:
-    rows = sync.normalized
-    total = rows.agg(F.count(F.lit(1)).alias("n"))
-    counts = rows.filter(F.col("id").isNotNull()).groupBy("id").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    return counts, total
+    """Rows per valid id, and the number of all rows; both come from one count per
+    id, null ids included, so the feed is aggregated once."""
+    counts = sync.normalized.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("n"))
+    return counts.filter(F.col("id").isNotNull()), total
 
 
 @job
@@ -332,20 +349,31 @@ def stale_updates(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 @job
-def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
+def id_update_history(spark: SparkSession, root: str, now=None,
+                      path: str | None = None) -> DataFrame:
     """Change log of open records: each applied update in batch order.
 
-    Written as an append-only table in the run folder and returned as read.
-    Versions rank an id's updates by batch. A hot id is updated by nearly every
-    batch, so the rank is the bucketed one (batch ids are unique per id), not
-    a window over all of that id's updates.
+    Appends to the table at ``path`` (default: a new one in the run folder) and
+    returns the whole table. Updates it already holds, by id and batch, are not
+    added again, so a rerun changes nothing, and versions go on from the last one
+    of each id. Versions rank an id's updates by batch. A hot id is updated by
+    nearly every batch, so the rank is the bucketed one (batch ids are unique per
+    id), not a window over all of that id's updates.
     """
-    resolved = validated_sync(spark, root, "id_update_history", now).resolved
-    resolved = resolved.filter(F.col("target") == "open")
-    ranked = bucketed_rank(resolved, ["id"], "batch_id", "rank")
-    log = ranked.select(
+    out = run_dir(spark, "id_update_history")
+    path = path or f"{out}/changes"
+    resolved = lenient_sync(spark, root, now).materialized(spark, out).resolved
+    updates = resolved.filter(F.col("target") == "open")
+    known = F.lit(0)
+    if is_folder(spark, path):
+        logged = spark.read.parquet(path)
+        versions = logged.groupBy("id").agg(F.max("version").alias("known"))
+        updates = updates.join(logged.select("id", "batch_id"), ["id", "batch_id"], "left_anti") \
+            .join(versions, "id", "left")
+        known = F.coalesce("known", F.lit(0))
+    log = bucketed_rank(updates, ["id"], "batch_id", "rank", levels=ID_LEVELS).select(
         "id",
-        (F.col("rank") + F.lit(1)).alias("version"),
+        (known + F.col("rank") + F.lit(1)).alias("version"),
         "batch_id",
         "pos",
         "name",
@@ -353,8 +381,9 @@ def id_update_history(spark: SparkSession, root: str, now=None) -> DataFrame:
         "status",
         "updated_at",
     )
-    path = append_table(log, f"{run_dir(spark, 'id_update_history')}/changes")
-    return read_back(spark, path, log)
+    # Written apart first: a table can't be appended to while it is being read.
+    new = read_back(spark, write_table(log, f"{out}/new_changes"), log)
+    return read_back(spark, append_table(new, path), log)
 
 
 @job

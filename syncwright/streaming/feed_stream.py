@@ -35,8 +35,8 @@ from pyspark.sql import types as T
 from syncwright.operators.update import apply_updates, winners
 from syncwright.plans.lenient import LenientSync
 from syncwright.sources.sinks import read_back, write_snapshot, write_table
-from syncwright.sources.tables import FEED_SCHEMA
-from syncwright.streaming.payload_stream import is_folder, stream_table
+from syncwright.sources.tables import FEED_SCHEMA, is_folder
+from syncwright.streaming.payload_stream import stream_table
 
 # Landed rows are partitioned by batch_id modulo this many buckets.
 LANDING_BUCKETS = 64
@@ -57,8 +57,13 @@ def _replace(previous: DataFrame | None, touched: DataFrame, fresh: DataFrame) -
 
 
 def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _dt.datetime,
-                out_dir: str, checkpoint: str, store_path: str | None = None):
-    """Start the continuous sync; returns the streaming query."""
+                out_dir: str, checkpoint: str, store_path: str | None = None,
+                trigger: dict | None = None):
+    """Start the continuous sync; returns the streaming query.
+
+    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; by default the
+    stream ends once it has caught up.
+    """
 
     def apply_epoch(batch: DataFrame, epoch_id: int) -> None:
         landed_path = f"{out_dir}/landed"
@@ -93,7 +98,7 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
     return (
         source.writeStream.foreachBatch(apply_epoch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

@@ -18,18 +18,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from syncwright.operators import payloads as PO
-from syncwright.sources.tables import PAYLOAD_SCHEMA
+from syncwright.sources.tables import PAYLOAD_SCHEMA, is_folder
 
 OUTCOME_COLUMNS = ["batch_id", "fetched", "failure_status", "message", "fetched_at"]
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is an existing folder, on whatever storage it names."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files.exists(place) and files.getFileStatus(place).isDirectory()
-
-
 def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per_trigger=None):
     """A file stream over the table ``{folder}/{table}.parquet``, one file or a
     folder of part files (or over ``folder`` itself when ``table`` is None), with
@@ -51,8 +44,13 @@ def stream_table(spark: SparkSession, folder: str, table: str, schema, files_per
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def classify_stream(source: DataFrame, out_dir: str, checkpoint: str):
-    """Start the outcome stream from a payload stream; returns the query."""
+def classify_stream(source: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Start the outcome stream from a payload stream; returns the query.
+
+    ``trigger`` holds the arguments of ``DataStreamWriter.trigger``, for example
+    ``{"processingTime": "1 minute"}``; by default the stream ends once it has
+    caught up.
+    """
     source.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def write_epoch(batch: DataFrame, epoch_id: int) -> None:
@@ -63,7 +61,7 @@ def classify_stream(source: DataFrame, out_dir: str, checkpoint: str):
         source.dropDuplicates(["batch_id"])
         .writeStream.foreachBatch(write_epoch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 

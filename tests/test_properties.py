@@ -195,20 +195,3 @@ def test_strict_update_matches_sequential_model(spark, batches):
     got = {r["batch_id"]: (r["failed"], r["strict_error"], r["updated"])
            for r in job.summary.collect()}
     assert got == {b: strict_model(rows) for b, rows in enumerate(batches)}
-
-
-def test_deep_pages_equal_top_k_pages(spark, data_dir, monkeypatch):
-    """Pages past the top-k limit come from the bucketed rank; both paths
-    must return the same rows."""
-    from syncwright.sources.tables import read_store
-
-    df = read_store(spark, str(data_dir / "sf0.01"))
-    total = P.open_total(df).first()["total"]
-    last = (total + 49) // 50
-    pages = (1, 7, last, last + 1)
-    shallow = {p: [tuple(r) for r in P.page(df, p, 50).collect()] for p in pages}
-    monkeypatch.setattr(P, "TOP_K_LIMIT", 0)
-    deep = {p: [tuple(r) for r in P.page(df, p, 50).collect()] for p in pages}
-    assert {p: sorted(v) for p, v in deep.items()} == {p: sorted(v) for p, v in shallow.items()}
-    assert len(shallow[1]) == 50 and len(shallow[last]) == total - 50 * (last - 1)
-    assert shallow[last + 1] == []
