@@ -46,6 +46,7 @@ def page(store: DataFrame, page_no: int, page_size: int) -> DataFrame:
         bucketed_rank(rows, [], "id", "rank", offsets=overlapped)
         .filter((F.col("rank") >= start) & (F.col("rank") < end))
         .orderBy("id")
+        .limit(page_size)  # at most as many are left; a top-k spares the sort's shuffle
     )
     # The total is a single row, so broadcasting it is size-safe.
     return rows.crossJoin(F.broadcast(open_total(store))).select(
