@@ -91,3 +91,13 @@ def test_empty_tables(docs, tokenizers, scratch):
     assert tokenfile.read_token_shards(
         tokenfile.write_token_shards(none, path, scratch + "/none", end_id=2)).count() == 0
     assert counts.count_tokens(none, f"{tokenizers}/byte_bpe_50k.json").count() == 0
+
+
+def test_long_words_take_the_same_merges(tokenizers):
+    """Words over the short limit are merged in keyed steps; made-up letters."""
+    path = f"{tokenizers}/byte_bpe_50k.tiktoken"
+    pairs = bytepairs.BytePairs(path, BYTE_LEVEL_PATTERN)
+    library = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=pairs.ranks, special_tokens={})
+    texts = ["the" * 100, "abé" * 40 + " short", "=" * 500, "x" * bytepairs.SHORT, "x" * (bytepairs.SHORT + 1)]
+    assert pairs.encode(texts) == [packed(library.encode_ordinary(t)) for t in texts]
+    assert pairs.decode(pairs.encode(texts)) == [t.encode() for t in texts]
