@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 
 from syncwright.session import run_dir
 
-#: Measures with limits, and the least distance between a quartile and a limit.
-#: Short clean texts vary by about as much.
-SLACK = {"word_length": 3.0, "symbols_per_word": 0.25, "dup_line_share": 0.5}
+#: Measures with limits, and the least distance between a quartile and a limit
+#: for a text of ``n_words``. The mean word length of clean texts strays by chance,
+#: the less the more words it is taken over.
+SLACK = {
+    "word_length": lambda n_words: 12 / F.sqrt(F.greatest(n_words, F.lit(1))),
+    "symbols_per_word": lambda n_words: F.lit(0.25),
+    "dup_line_share": lambda n_words: F.lit(0.5),
+}
 #: Distance of a limit from the quartile, in widths of the middle half.
 REACH = 3.0
 #: Documents from which a source has limits of its own.
@@ -82,7 +87,8 @@ def measures(text: Column) -> Column:
 
 def _limits(measured: DataFrame, found: str) -> DataFrame:
     """``group_lang, group_source, limits`` for every language and source that
-    has documents; ``limits`` holds the lowest and highest value of each measure."""
+    has documents; ``limits`` holds the quartiles of each measure, and how far
+    beyond them a value may lie."""
     sound = measured.select("group_lang", "group_source", f"{found}.*").where("not base_failed")
     sources = sound.groupBy("group_lang", "group_source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in SLACK))
@@ -90,8 +96,7 @@ def _limits(measured: DataFrame, found: str) -> DataFrame:
 
     def bounds(name: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(F.lit(SLACK[name]), REACH * (high - low))
-        return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name)
+        return F.struct(low.alias("low"), high.alias("high"), (REACH * (high - low)).alias("reach")).alias(name)
 
     own = sources.select("group_lang", "group_source", "n", F.struct(*map(bounds, SLACK)).alias("own"))
     shared = languages.select(F.col("group_lang").alias("language"), F.struct(*map(bounds, SLACK)).alias("shared"))
@@ -120,10 +125,11 @@ def with_quality(docs: DataFrame, result: str, *, text_column: str = "text", lan
     limits = _limits(measured, "found").toDF("lang", "source", "limits")
     judged = measured.join(limits, F.col("group_lang").eqNullSafe(F.col("lang"))
                            & F.col("group_source").eqNullSafe(F.col("source")), "left")
-    inside = [F.col(f"found.{m}").between(F.col(f"limits.{m}.low"), F.col(f"limits.{m}.high")) for m in SLACK]
     kept = ~F.col("found.base_failed")
-    for measure in inside:
-        kept = kept & measure
+    for name, slack in SLACK.items():
+        reach = F.greatest(slack(F.col("found.n_words")), F.col(f"limits.{name}.reach"))
+        kept = kept & F.col(f"found.{name}").between(F.col(f"limits.{name}.low") - reach,
+                                                     F.col(f"limits.{name}.high") + reach)
     return judged.select(*(F.col("row")[c].alias(c) for c in columns),
                          F.col("found").withField("kept", F.coalesce(kept, F.lit(False))).alias(result))
 

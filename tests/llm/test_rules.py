@@ -55,6 +55,16 @@ def test_outliers_of_a_source_go(spark):
     assert kept == set(range(500))
 
 
+def test_only_short_texts_may_stray_in_word_length(spark):
+    def text(words, letters):  # made-up words, none repeated
+        return f"concat_ws(' ', transform(sequence(1, {words}), n -> lpad(cast(n as string), {letters}, 'x')))"
+
+    usual = spark.range(500).selectExpr("id as doc_id", f"{text(300, 5)} as text", "'en' as lang", "'s' as source")
+    long, short = (usual.limit(1).selectExpr(f"{i}L", text(words, 7), "lang", "source") for i, words in ((1000, 300), (1001, 12)))
+    kept = {r.doc_id for r in quality.judge_quality(usual.union(long).union(short)).where("kept").collect()}
+    assert kept == {*range(500), 1001}
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "", "allow"), ("com", "/de/", "block"),
          ("a.com", "/d", "allow"), ("com", "/de/x/", "allow")]
 
