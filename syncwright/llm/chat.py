@@ -77,9 +77,11 @@ def format_conversations(turns: DataFrame, *, trained_role: str = "assistant") -
     """
 
     def transcripts(batches):
-        left, part = None, 0
+        left, part, parted = None, 0, None
         for batch in batches:
             held = batch if left is None else pa.concat_batches([left, batch])
+            if part and len(held) and held.column(0)[0].as_py() != parted:
+                part = 0  # the conversation ended with its last part
             keys = held.column(0).to_numpy(zero_copy_only=False)
             bounds = np.flatnonzero(keys[1:] != keys[:-1]) + 1
             last = int(bounds[-1]) if len(bounds) else 0
@@ -89,7 +91,7 @@ def format_conversations(turns: DataFrame, *, trained_role: str = "assistant") -
             left = held[last:]
             if len(left) >= PART_TURNS:
                 yield from _transcripts(left, bounds[:0], part, trained_role)
-                left, part = left[:0], part + 1
+                left, part, parted = left[:0], part + 1, left.column(0)[0].as_py()
         if left is not None and len(left):
             yield from _transcripts(left, np.empty(0, np.int64), part, trained_role)
 

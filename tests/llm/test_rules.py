@@ -31,6 +31,18 @@ def test_long_conversations_go_on_in_parts(spark):
     assert (digest.n_turns, digest.loss_sha256) == (50_000, hashlib.sha256(said.encode()).hexdigest())
 
 
+def test_a_conversation_after_a_full_part_is_its_own(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:  # made-up turns; the first conversation ends where a part and a batch do
+        frame = spark.range(20_003).selectExpr("if(id < 20000, 1L, 2L) as conv_id", "id as turn", "'user' as role", "'x' as text")
+        formatted = chat.format_conversations(frame)
+        assert {(r.conv_id, r.part, r.n_turns) for r in formatted.collect()} == {(1, 0, 20_000), (2, 0, 3)}
+        assert {r.conv_id: r.n_turns for r in chat.transcript_digests(formatted).collect()} == {1: 20_000, 2: 3}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_quality_counts_equal_a_plain_version(docs, texts):
     got = {r.doc_id: r for r in quality.judge_quality(docs).collect()}
     for i, text in texts.items():
