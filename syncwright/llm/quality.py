@@ -4,7 +4,8 @@ What is normal differs between languages and sources, so fixed cut-offs either
 spare junk or hit clean text. Here each language and source gets its own
 limits from quantile sketches of its documents: a document is an outlier when a
 measure lies far outside the middle half of its group. Sketches of a language's
-sources are merged, and small groups use the limits of their language.
+sources are merged. The limits of a small source are close to those of its
+language and turn into its own as it grows.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 """
@@ -26,7 +27,7 @@ SLACK = {
 }
 #: Distance of a limit from the quartile, in widths of the middle half.
 REACH = 3.0
-#: Documents from which a source has limits of its own.
+#: Documents from which a source has limits of its own only.
 OWN_LIMITS = 200
 
 WHITE = r"[\x20\x09-\x0D]+"
@@ -85,6 +86,23 @@ def measures(text: Column) -> Column:
         ((m["line"]["n"] - m["line"]["distinct"]) / F.greatest(m["line"]["n"], F.lit(1))).alias("dup_line_share")))
 
 
+def _blended(name: str) -> Column:
+    """Limits of a measure between those of the language and the source's ``own``.
+
+    Up to half of OWN_LIMITS documents they widen until they hold both, then
+    they narrow to the source's own. An average would hold neither where the
+    two lie far apart.
+    """
+    own, shared, grown = F.col(f"own.{name}"), F.col(f"shared.{name}"), F.col("n") / OWN_LIMITS
+    widened, narrowed = F.least(F.lit(1.0), 2 * grown), F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2 * grown - 1))
+
+    def blend(part: str, wider) -> Column:
+        both = wider(own[part], shared[part])
+        return (shared[part] + widened * (both - shared[part]) + narrowed * (own[part] - both)).alias(part)
+
+    return F.struct(blend("low", F.least), blend("high", F.greatest), blend("reach", F.greatest)).alias(name)
+
+
 def _limits(measured: DataFrame, found: str) -> DataFrame:
     """``group_lang, group_source, limits`` for every language and source that
     has documents; ``limits`` holds the quartiles of each measure, and how far
@@ -101,7 +119,7 @@ def _limits(measured: DataFrame, found: str) -> DataFrame:
     own = sources.select("group_lang", "group_source", "n", F.struct(*map(bounds, SLACK)).alias("own"))
     shared = languages.select(F.col("group_lang").alias("language"), F.struct(*map(bounds, SLACK)).alias("shared"))
     return own.join(shared, F.col("group_lang").eqNullSafe(F.col("language"))).select(
-        "group_lang", "group_source", F.when(F.col("n") >= OWN_LIMITS, F.col("own")).otherwise(F.col("shared")).alias("limits"))
+        "group_lang", "group_source", F.struct(*map(_blended, SLACK)).alias("limits"))
 
 
 def with_quality(docs: DataFrame, result: str, *, text_column: str = "text", lang_column: str = "lang",

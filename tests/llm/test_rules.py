@@ -77,6 +77,17 @@ def test_only_short_texts_may_stray_in_word_length(spark):
     assert kept == {*range(500), 1001}
 
 
+def test_limits_of_a_source_grow_out_of_its_language(spark):
+    def source(name, docs, letters):  # made-up words, none repeated
+        return spark.range(docs).selectExpr(
+            "id as doc_id", f"concat_ws(' ', transform(sequence(1, 100), n -> lpad(cast(n as string), {letters}, 'x'))) as text",
+            "'en' as lang", f"'{name}' as source")
+
+    corpus = source("usual", 3000, 5).union(source("small", 20, 9)).union(source("medium", 199, 9)).union(source("large", 200, 9))
+    kept = {r.source: r["count"] for r in quality.with_quality(corpus, "found").where("found.kept").groupBy("source").count().collect()}
+    assert kept == {"usual": 3000, "medium": 199, "large": 200}
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "", "allow"), ("com", "/de/", "block"),
          ("a.com", "/d", "allow"), ("com", "/de/x/", "allow")]
 
