@@ -35,11 +35,36 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
         .select(*docs.columns)
 
 
+def _keyed(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
+    """One row per id and text, with a column ``key`` that no two of them share.
+
+    The key is the id. Where texts share an id, one has it and the others get a
+    hash from 2**62 on, so that documents with usual ids come first.
+    """
+    path = f"{run_dir(spark, 'repeated_ids')}/ids"
+    text_hash, shown = F.xxhash64("text"), lines.free_name(docs, "shown")
+    docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(text_hash).alias(shown)) \
+        .where("n > 1 and doc_id is not null").select("doc_id", shown).write.parquet(path)
+    ids, own = spark.read.parquet(path), F.col("doc_id").cast("bigint")
+    if ids.isEmpty():
+        return docs.withColumn(key, own)
+    hashed = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)
+    again = docs.join(ids, "doc_id").dropDuplicates(["doc_id", "text"]) \
+        .withColumn(key, F.when(text_hash == F.col(shown), own).otherwise(hashed)).drop(shown)
+    return docs.join(ids, "doc_id", "left_anti").withColumn(key, own).unionByName(again)
+
+
 @job
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group that shares most five-word shingles."""
-    repeated = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group that shares most five-word shingles.
+
+    Rows that repeat an id and its text are one document, rows that share an id
+    but not the text are several.
+    """
+    key = lines.free_name(docs, "key")
+    keyed = _keyed(spark, docs, key)
+    repeated = minhash.near_duplicates(keyed, id_column=key).where("not kept").select(F.col("doc_id").alias(key))
+    return keyed.join(repeated, key, "left_anti").select(*docs.columns)
 
 
 @job

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from syncwright.llm import lines, minhash, vectors
 
 SPACE = " \t\n\v\f\r"
@@ -89,3 +90,15 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(frame).collect()}
     assert got == {i: (degree[i], group[i], group[i] == i) for i, _ in table}
     assert vectors.near_vectors(frame.where("false")).count() == 0
+
+
+def test_pipeline_tells_documents_with_one_id_apart(spark):
+    def text(word):  # made-up words
+        return " ".join(f"{word}{i}" for i in range(60))
+
+    rows = [(1, text("a")), (1, text("a")), (2, text("a")), (2, text("b")), (3, text("c")), (4, text("b")), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.text or "")[:1] for r in kept) == ["", "a", "b", "c"]
+    unique = docs.where("doc_id in (3, 4)")
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, unique, "").count() == 2
