@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from syncwright import session
 from syncwright.llm import (
+    alignment,
     bytepairs,
     counts,
     lines,
     minhash,
+    mixing,
     packing,
     quality,
+    search,
     tokenfile,
     vectors,
 )
@@ -30,6 +33,9 @@ from syncwright.llm import (
 BYTE_LEVEL_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: Weights of the sources in the mix, in turn.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def job(fn):
     """Apply the session settings; whole texts travel to Python in small batches."""
@@ -108,3 +114,35 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return minhash.near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), width=2)
+
+
+@job
+def best_documents_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that are lexically closest to each benchmark item."""
+    index = search.index_documents(spark.read.parquet(f"{root}/documents.parquet"))
+    return search.search(index, spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+@job
+def aligned_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a word-piece vocabulary cut each document, and how
+    usual the links between their tokens are."""
+    aligned = alignment.align_tokenizers(
+        spark.read.parquet(f"{root}/documents.parquet"), _tokenizer(tokenizers, "byte_bpe_50k.json"),
+        _tokenizer(tokenizers, "piece_bpe_32k.model"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+@job
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that each document gives to a mix of as many words as there are,
+    where the sources, in order, weigh 5, 2, 1, 5, 2, 1 and so on."""
+    path = f"{session.run_dir(spark, 'document_sizes')}/sizes"
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+    spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", words.alias("size")).write.parquet(path)
+    docs = spark.read.parquet(path)
+    sources = docs.select("source").distinct().withColumn("all", F.lit("all"))
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (F.col("position") % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    weights = mixing.positions(sources, "all", [F.asc_nulls_last("source")]).select("source", weight.alias("weight"))
+    return mixing.mix_sources(docs, weights).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
