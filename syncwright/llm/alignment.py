@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import os
 import re
-from itertools import count
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from tokenizers import Tokenizer
 from syncwright.llm.words import spaced_words
 from syncwright.session import run_dir
 
-#: Words a worker keeps, and the longest of them in characters.
-CACHED_WORDS, CACHED_CHARS = 200_000, 64
+#: Characters of the words that a worker keeps; each word takes some 500 bytes more.
+CACHED_CHARS = 3_000_000
 #: A non-zero part of a bitmap: its plane, its place, and 32 documents. Plane 0
 #: tells who holds a pair; plane p adds 2^(p - 1) links to that one.
 PART = np.dtype([("plane", "u1"), ("place", "<u2"), ("bits", "<u4")])
@@ -43,31 +44,34 @@ SCORED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint
 
 
 class Word:
-    """How both tokenizers cut a stretch of text."""
+    """How both tokenizers cut a stretch of text: the numbers of tokens of
+    either side, groups and links, the groups as text, and the linked pairs."""
 
     __slots__ = ("sizes", "groups", "pairs")
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray):
-        # Each stretch between neighbouring ends lies in one token of either side.
-        ends = np.union1d(a_ends, b_ends)
-        self.pairs = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
-        shared = np.intersect1d(a_ends, b_ends)
-        parts, i, j = [], 0, 0
-        for k, m in zip((np.searchsorted(a_ends, shared) + 1).tolist(), (np.searchsorted(b_ends, shared) + 1).tolist()):
-            parts.append(f"{','.join(map(str, a[i:k].tolist()))}|{','.join(map(str, b[j:m].tolist()))}")
-            i, j = k, m
-        self.groups = ";".join(parts)
-        self.sizes = len(a), len(b), len(shared), len(ends)
+    def __init__(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]):
+        pairs, groups = [], []
+        i = j = a_start = b_start = 0
+        while i < len(a):
+            pairs.append(a[i] << 32 | b[j])
+            ahead = a_ends[i] - b_ends[j]
+            i, j = i + (ahead <= 0), j + (ahead >= 0)
+            if not ahead:
+                groups.append(f"{','.join(map(str, a[a_start:i]))}|{','.join(map(str, b[b_start:j]))}")
+                a_start, b_start = i, j
+        self.sizes = len(a), len(b), len(groups), len(pairs)
+        self.groups, self.pairs = ";".join(groups), np.array(pairs)
 
 
-class Aligner(dict):
-    """Alignments of words that follow a space, filled on first use.
+class Aligner:
+    """Aligns texts word by word and keeps the words that it has met.
 
     ``None`` stands for text that the tokenizers don't give back alike.
     """
 
     def __init__(self, byte_level: str, pieces: str):
-        super().__init__()
+        self.known: dict[str, Word | None] = {}
+        self.chars = 0
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
@@ -77,30 +81,31 @@ class Aligner(dict):
         self.b_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                         for p in shown]
 
-    def __missing__(self, word: str) -> Word | None:
-        found = self.align(word)
-        if len(word) <= CACHED_CHARS:
-            self[word] = found
+    def align(self, stretches: list[str]) -> list[Word | None]:
+        """The alignments of stretches that a space comes before."""
+        encoded = zip(stretches, self.a.encode_batch([" " + s for s in stretches], add_special_tokens=False),
+                      self.b.encode(stretches, num_threads=1))
+        found = []
+        for stretch, first, b in encoded:
+            a = first.ids
+            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
+            alike = stretch and b"".join(a_bytes) == b"".join(b_bytes) == b" " + stretch.encode()
+            found.append(Word(a, b, [*accumulate(map(len, a_bytes))], [*accumulate(map(len, b_bytes))]) if alike else None)
         return found
 
-    def align(self, text: str) -> Word | None:
-        """The alignment of a space and ``text``."""
-        a, b = self.a.encode(" " + text, add_special_tokens=False).ids, self.b.encode(text, num_threads=1)
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not text or not b"".join(a_bytes) == b"".join(b_bytes) == b" " + text.encode():
-            return None
-        return Word(np.array(a), np.array(b), np.cumsum([*map(len, a_bytes)]), np.cumsum([*map(len, b_bytes)]))
-
-    def words(self, text: str | None) -> list[Word]:
-        """The alignments of a text's words, in order; none if it has no alignment."""
-        if not text:
-            return []
-        first, rest = spaced_words(text)
-        found = [self[w] for w in (first, *rest)]
-        if None in found:  # the whole text decides
-            whole = self.align(text)
-            found = [] if whole is None else [whole]
-        return found
+    def texts(self, texts: list[str | None]) -> list[list[Word]]:
+        """Each text as its words' alignments, in order; none if it has no alignment."""
+        if self.chars > CACHED_CHARS:
+            self.known, self.chars = {}, 0
+        cut = [spaced_words(text) if text else ("", []) for text in texts]
+        new = list({word for first, rest in cut for word in (first, *rest)} - self.known.keys())
+        self.known.update(zip(new, self.align(new)))
+        self.chars += sum(map(len, new))
+        words = [[self.known[first], *map(self.known.__getitem__, rest)] for first, rest in cut]
+        for i, text in enumerate(texts):
+            if None in words[i]:  # the whole text decides
+                words[i] = [w for w in self.align([text or ""]) if w]
+        return words
 
 
 def _byte_characters() -> dict[int, str]:
@@ -164,18 +169,14 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str, *, digest: boo
     """
 
     def build(batches):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
         aligner, numbers = _aligner(byte_level, pieces), count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            if len(aligner) > CACHED_WORDS:
-                aligner.clear()
-            codes, met, sizes, groups, owners = {}, [], [], [], []
-            for text in batch.column(1).to_pylist():
-                words = aligner.words(text)
-                sizes.append([sum(n) for n in zip(*(w.sizes for w in words))] or [0] * 4)
-                shown = ";".join([w.groups for w in words])
-                groups.append(hashlib.sha256(shown.encode()).hexdigest() if digest and shown else shown)
-                met.append([codes.setdefault(w, len(codes)) for w in words])
-            yield _block(next(numbers), batch.column(0), np.array(sizes), groups, met, list(codes))
+            texts = aligner.texts(batch.column(1).to_pylist())
+            groups = [";".join([w.groups for w in words]) for words in texts]
+            if digest:
+                groups = [hashlib.sha256(g.encode()).hexdigest() if g else g for g in groups]
+            yield _block(next(numbers), batch.column(0), texts, groups)
 
     texts = docs.select(docs[id_column].cast("bigint"), docs[text_column].cast("string"))
     path = f"{run_dir(docs.sparkSession, 'alignment')}/blocks"
@@ -183,11 +184,15 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str, *, digest: boo
     return docs.sparkSession.read.parquet(path)
 
 
-def _block(number: int, ids: pa.Array, sizes: np.ndarray, groups: list[str], met: list[list[int]],
-           words: list[Word]) -> pa.RecordBatch:
-    """One block; ``met`` holds for each document the numbers of its ``words``."""
-    held = np.concatenate([np.array(m, np.int64) for m in met])
-    held = np.repeat(np.arange(len(met)), [len(m) for m in met]) * max(len(words), 1) + held
+def _block(number: int, ids: pa.Array, texts: list[list[Word]], groups: list[str]) -> pa.RecordBatch:
+    """One block of documents, given as their words."""
+    codes: dict[Word, int] = {}
+    word = np.array([codes.setdefault(w, len(codes)) for text in texts for w in text], np.int64)
+    ends = np.cumsum([len(text) for text in texts])
+    words = list(codes)
+    sizes = np.array([w.sizes for w in words], np.int64).reshape(-1, 4)
+    sizes = np.diff(np.vstack([np.zeros((1, 4), np.int64), sizes[word].cumsum(axis=0)])[np.append(0, ends)], axis=0)
+    held = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)) * max(len(words), 1) + word
     held, repeats = np.unique(held, return_counts=True)
     doc, word = np.divmod(held, max(len(words), 1))
     # The pairs of each document's words, a pair once per document.
@@ -202,7 +207,7 @@ def _block(number: int, ids: pa.Array, sizes: np.ndarray, groups: list[str], met
     links = np.add.reduceat(links, heads) if len(heads) else links
     bitmaps = pair_bitmaps(doc[heads], pair[heads], links)
     docs = pa.StructArray.from_arrays(
-        [ids, *(pa.array(c, pa.int64()) for c in sizes.reshape(-1, 4).T), pa.array(groups, pa.string())],
+        [ids, *(pa.array(c, pa.int64()) for c in sizes.T), pa.array(groups, pa.string())],
         names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"])
     return pa.RecordBatch.from_arrays(
         [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (docs, bitmaps))],
