@@ -27,7 +27,8 @@ STRICT_PREFIX = "Failed to update records: Invalid data in record "
 
 
 def _missing(text: Column) -> Column:
-    return text.isNull() | (trim_ws(text) == "")
+    """Whether a number counts as 0. White space alone is text without a number."""
+    return text.isNull() | (text == "")
 
 
 def coerce(feed: DataFrame, now: _dt.datetime) -> DataFrame:

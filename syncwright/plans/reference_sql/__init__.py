@@ -260,7 +260,7 @@ WHERE o.name IS DISTINCT FROM n.name OR o.value IS DISTINCT FROM n.value
 STRICT_CHECKED = f"""
 feed_distinct AS (SELECT DISTINCT ON (batch_id, pos) * FROM feed_rows),
 strict_trimmed AS (
-  SELECT batch_id, pos, id AS raw_id, trim(id, {WHITESPACE}) AS tid,
+  SELECT batch_id, pos, id AS raw_id, value AS raw_value, trim(id, {WHITESPACE}) AS tid,
          coalesce(trim(name, {WHITESPACE}), '') AS name,
          trim(value, {WHITESPACE}) AS tvalue,
          coalesce(trim(status, {WHITESPACE}), '') AS status
@@ -268,18 +268,18 @@ strict_trimmed AS (
 strict_parsed AS (
   SELECT *,
     regexp_extract(tid, '^[+-]?[0-9]+', 0) AS id_digits,
-    CASE WHEN tid IS NULL OR tid = '' THEN 0.0::DOUBLE
+    CASE WHEN coalesce(raw_id, '') = '' THEN 0.0::DOUBLE
          ELSE TRY_CAST(nullif(regexp_extract(tid, '^[+-]?[0-9]+', 0), '') AS DOUBLE)
     END AS id_number,
-    CASE WHEN tvalue IS NULL OR tvalue = '' THEN 0.0::DOUBLE
+    CASE WHEN coalesce(raw_value, '') = '' THEN 0.0::DOUBLE
          ELSE TRY_CAST(nullif(regexp_extract(tvalue, '{DECIMAL_PREFIX}', 0), '') AS DOUBLE)
     END AS value
   FROM strict_trimmed),
 checked AS (
   SELECT batch_id, pos, name, value, status, raw_id, id_number,
-    CASE WHEN tid IS NULL OR tid = '' THEN 0 ELSE TRY_CAST(nullif(id_digits, '') AS BIGINT) END
+    CASE WHEN coalesce(raw_id, '') = '' THEN 0 ELSE TRY_CAST(nullif(id_digits, '') AS BIGINT) END
       AS id,
-    CASE WHEN tid IS NULL OR tid = '' THEN '0'
+    CASE WHEN coalesce(raw_id, '') = '' THEN '0'
          ELSE coalesce(CAST(TRY_CAST(id_digits AS DECIMAL(38,0)) AS VARCHAR),
                        CAST(id_number AS VARCHAR)) END AS id_print,
     {CLOCK} AS updated_at

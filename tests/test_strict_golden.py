@@ -33,6 +33,9 @@ def run(spark, **change):
         ({"name": " ", "status": ""}, "Empty name for record ID: 5"),
         ({"value": "abc"}, "Invalid value for record ID: 5"),
         ({"status": ""}, "Empty status for record ID: 5"),
+        ({"id": " \t"}, "Invalid ID:  \t"),
+        ({"id": ""}, "Invalid ID: "),
+        ({"value": "\u00a0 "}, "Invalid value for record ID: 5"),
     ],
 )
 def test_first_error_of_first_bad_row(spark, change, error):
@@ -49,6 +52,12 @@ def test_leading_numbers_are_staged(spark):
     assert new[12]["value"] == Decimal("3.50") and new[12]["updated_at"] == NOW
 
 
+def test_white_space_alone_is_no_number(spark):
+    rows = [(text, "a", text, "ok", None) for text in (None, "", " ", "\u3000\n", " 7 ")]
+    checked = StrictUpdate(feed(spark, rows), store(spark, STORE_ROWS), NOW).checked.orderBy("pos")
+    assert [(r["id"], r["value"]) for r in checked.collect()] == [(0, 0), (0, 0), (None, None), (None, None), (7, 7)]
+
+
 def test_null_value_is_zero(spark):
     (staged,) = run(spark, value=None).staged.collect()
     assert staged["value"] == Decimal("0.00")
