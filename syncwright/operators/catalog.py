@@ -175,10 +175,9 @@ def type_layouts(cat: Catalog) -> DataFrame:
     )
 
 
-def render_table_ddl(cat: Catalog) -> DataFrame:
-    """One ``CREATE TYPE`` statement per user table type, numbered per db by
-    (schema name, type name); null text for a type with no rendered column."""
-    types = user_table_types(cat)
+def type_statements(cat: Catalog) -> DataFrame:
+    """One ``CREATE TYPE`` statement per user table type; null text for a type
+    with no rendered column."""
     ddl = F.concat(
         F.lit("\nCREATE TYPE ["),
         F.col("schema_name"),
@@ -188,15 +187,57 @@ def render_table_ddl(cat: Catalog) -> DataFrame:
         F.col("layout"),
         F.lit("\n);\nGO\n\n"),
     )
+    return (
+        user_table_types(cat)
+        .join(type_layouts(cat), ["db", "user_type_id"], "left")
+        .select("db", "user_type_id", "schema_name", "type_name", ddl.alias("ddl"))
+    )
+
+
+def render_table_ddl(cat: Catalog) -> DataFrame:
+    """:func:`type_statements`, numbered per db by (schema name, type name)."""
     order = Window.partitionBy("db").orderBy("schema_name", "type_name", "user_type_id")
+    return type_statements(cat).select(
+        "db", F.row_number().over(order).cast("int").alias("seq"), "schema_name", "type_name", "ddl"
+    )
+
+
+def deploy_table_types(cat: Catalog, source: str) -> DataFrame:
+    """What every other database needs to have the table types of ``source``.
+
+    One row per database and type of ``source`` that is missing there ('create')
+    or that none of its types of that name defines alike ('replace'), with the
+    source's statement, whether the schema is missing too, and how many
+    procedures take a type that is to be replaced and must be dropped first.
+    """
+    names = ["schema_name", "type_name"]
+    statements = type_statements(cat).withColumn("digest", F.sha2("ddl", 256))
+    wanted = statements.filter((F.col("db") == source) & F.col("ddl").isNotNull()).groupBy(*names).agg(
+        F.min_by(F.struct("digest", "ddl"), "user_type_id").alias("wanted"))
+    # The types of one database meet all databases; their texts only join the result.
+    keys = F.broadcast(wanted.select(*names, F.col("wanted.digest").alias("wanted_digest")))
+    namesakes = statements.filter(F.col("db") != source).drop("ddl").join(keys, names)
+    used = cat.parameters.select("db", "user_type_id", "object_id").distinct()
+    dependents = namesakes.join(used, ["db", "user_type_id"]).groupBy("db", *names).agg(
+        F.count_distinct("object_id").alias("dependents"))
+    present = namesakes.groupBy("db", *names).agg(
+        F.max(F.coalesce(F.col("digest") == F.col("wanted_digest"), F.lit(False))).alias("alike"))
+    schemas = cat.schemas.select("db", F.col("name").alias("schema_name"), F.lit(True).alias("has_schema")).distinct()
+    databases = cat.schemas.filter(F.col("db") != source).select("db").distinct()
     return (
-        types.join(type_layouts(cat), ["db", "user_type_id"], "left")
+        databases.crossJoin(keys.drop("wanted_digest"))
+        .join(present, ["db", *names], "left")
+        .filter(~F.coalesce(F.col("alike"), F.lit(False)))
+        .join(schemas, ["db", "schema_name"], "left")
+        .join(dependents, ["db", *names], "left")
+        .join(wanted, names)
         .select(
             "db",
-            F.row_number().over(order).cast("int").alias("seq"),
-            "schema_name",
-            "type_name",
-            ddl.alias("ddl"),
+            *names,
+            F.when(F.col("alike").isNull(), F.lit("create")).otherwise(F.lit("replace")).alias("action"),
+            F.col("has_schema").isNull().alias("needs_schema"),
+            F.coalesce(F.col("dependents"), F.lit(0)).cast("long").alias("dependents"),
+            F.col("wanted.ddl").alias("ddl"),
         )
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from syncwright.operators import catalog as C
 from syncwright.session import job
@@ -75,3 +76,13 @@ def sync_ready_databases(spark: SparkSession, root: str) -> DataFrame:
 def record_parameter_details(spark: SparkSession, root: str) -> DataFrame:
     """Per database, the @RecordData parameter of the update procedure."""
     return C.record_parameter_details(Catalog(spark, root))
+
+
+@job
+def deploy_table_types(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """Statements that bring all databases to the table types of ``source`` (by
+    default the first database by name), and what stands in their way."""
+    cat = Catalog(spark, root)
+    if source is None:
+        source = cat.schemas.agg(F.min("db")).first()[0] or ""
+    return C.deploy_table_types(cat, source)
