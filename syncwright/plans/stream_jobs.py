@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from syncwright.session import job, resolve_now, run_dir
-from syncwright.sources.tables import read_store, table_path
+from syncwright.sources.ranges import read_ranges
+from syncwright.sources.tables import read_store
 from syncwright.streaming import feed_stream, payload_stream
 
 
@@ -37,12 +38,6 @@ def stream_sync_feed(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Lenient sync run as a stream over the feed; returns the final summary."""
     now = resolve_now(spark, now)
     base = run_dir(spark, "stream_sync_feed")
-    store = read_store(spark, root)
     published = feed_stream.run_sync_stream(
-        spark, root, store, now, f"{base}/out", f"{base}/checkpoint",
-        store_path=table_path(root, "record_store"),
-    )
-    return spark.read.schema(
-        "batch_id bigint, fetched bigint, updated bigint, skipped bigint, rejected bigint, "
-        "failed boolean"
-    ).parquet(f"{published}/summary")
+        spark, root, read_store(spark, root), now, f"{base}/out", f"{base}/checkpoint")
+    return read_ranges(spark, f"{published}/summary", feed_stream.SUMMARY_SCHEMA)

@@ -4,21 +4,23 @@ A feed batch may arrive split over several micro-batches, out of order and
 with redelivered rows, and it can only be judged on all its rows. Each
 micro-batch therefore re-judges only the batches it touches:
 
-1. its rows are appended to ``{out}/landed``, partitioned by a batch-id bucket
+1. its rows are appended to ``{out}/landed``, partitioned by ranges of batch ids
    (a replayed micro-batch appends exact copies, which the sync counts once);
 2. the landed rows of the touched batches are read back -- the join on the
-   bucket column lets dynamic partition pruning skip untouched buckets -- and
-   validated with the lenient sync;
-3. the touched batches' rows are replaced in the previous version's summary,
-   reject and staged tables, and the store is rebuilt from the staged rows
-   (the highest batch wins per record, whatever the arrival order);
-4. the new version is written to a fresh folder, then a row naming it is
+   range column lets dynamic partition pruning skip all others -- and validated
+   with the lenient sync;
+3. the touched batches' rows are replaced in the summary and reject tables, which
+   are kept in ranges of batch ids, and in the staged table, kept in ranges of
+   record ids; the ranges of the store that hold their records are rebuilt from
+   the staged rows (the highest batch wins per record, whatever the arrival order);
+4. the new version is written to a fresh folder and takes every range that it did
+   not touch over from the version before; then a row naming it is
    appended to ``{out}/versions_log``; the latest version is the logged one
    with the highest epoch, so readers never see half an epoch, a crash never
    loses the previous version, and a replayed epoch simply publishes again.
 
-Validation work per micro-batch is proportional to the touched batches, not
-to everything landed so far. Progress (files read, epochs committed) lives in
+What a micro-batch reads and writes follows the batches and records it touches,
+not everything landed so far; only the first one copies the whole store. Progress (files read, epochs committed) lives in
 the checkpoint, so a restart neither loses nor repeats an update, and the last
 version equals the table job over the same rows.
 """
@@ -34,31 +36,43 @@ from pyspark.sql import types as T
 
 from syncwright.operators.update import apply_updates, winners
 from syncwright.plans.lenient import LenientSync
-from syncwright.sources.sinks import read_back, write_snapshot, write_table
-from syncwright.sources.tables import FEED_SCHEMA, is_folder
+from syncwright.sources.ranges import range_start, ranges_of, read_ranges, write_ranges
+from syncwright.sources.sinks import write_table
+from syncwright.sources.tables import FEED_SCHEMA, STORE_SCHEMA, is_folder
 from syncwright.streaming.payload_stream import stream_table
 
-# Landed rows are partitioned by batch_id modulo this many buckets.
-LANDING_BUCKETS = 64
-LANDED_SCHEMA = T.StructType(
-    FEED_SCHEMA.fields + [T.StructField("batch_bucket", T.IntegerType())]
+# Batch ids in one range of the landed rows, summaries and rejects.
+BATCH_RANGE = 256
+# Records in one range of the store, on average.
+STORE_RANGE_ROWS = 1_000_000
+LANDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("batch_range", T.LongType())])
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField(c, T.LongType()) for c in ("batch_id", "fetched", "updated", "skipped", "rejected")]
+    + [T.StructField("failed", T.BooleanType())]
 )
 
 
-def _bucket(batch_id):
-    return F.pmod(batch_id, F.lit(LANDING_BUCKETS)).cast("int")
+def _starts(df: DataFrame, key: str, width: int) -> list[int]:
+    """The ranges that hold the non-null keys of ``df``; a few numbers per range."""
+    start = range_start(key, width).alias("start")
+    return [r.start for r in df.filter(F.col(key).isNotNull()).select(start).distinct().collect()]
 
 
-def _replace(previous: DataFrame | None, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    """``previous`` without the touched batches, plus their fresh rows."""
-    if previous is None:
-        return fresh
-    return previous.join(touched, "batch_id", "left_anti").unionByName(fresh)
+def _base(spark: SparkSession, store: DataFrame, out_dir: str) -> tuple[str, int]:
+    """The store before any update, in ranges of ids, and the width of a range."""
+    path = f"{out_dir}/base"
+    if not is_folder(spark, f"{path}/manifest"):
+        rows, highest = store.agg(F.count("*"), F.max("id")).first()
+        width = max(1, (highest or 0) * STORE_RANGE_ROWS // max(rows, 1) + 1)
+        # An attempt that was cut short leaves a folder without a manifest.
+        attempt = write_ranges(store, "id", width, f"{path}-{uuid.uuid4().hex}", count=F.col("is_open"))
+        spark.read.parquet(f"{attempt}/manifest").coalesce(1).write.parquet(f"{path}/manifest")
+    ranges = ranges_of(spark, path)
+    return path, ranges[0].last - ranges[0].first + 1 if ranges else 1
 
 
 def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _dt.datetime,
-                out_dir: str, checkpoint: str, store_path: str | None = None,
-                trigger: dict | None = None):
+                out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Start the continuous sync; returns the streaming query.
 
     ``trigger`` holds the arguments of ``DataStreamWriter.trigger``; by default the
@@ -66,33 +80,37 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
     """
 
     def apply_epoch(batch: DataFrame, epoch_id: int) -> None:
-        landed_path = f"{out_dir}/landed"
-        batch.withColumn("batch_bucket", _bucket(F.col("batch_id"))).write.mode(
-            "append").partitionBy("batch_bucket").parquet(landed_path)
-        touched_ids = batch.select("batch_id").distinct()
-        touched_path = write_table(
-            touched_ids.withColumn("batch_bucket", _bucket(F.col("batch_id"))),
-            f"{out_dir}/touched/epoch={epoch_id}-{uuid.uuid4().hex}",
-        )
-        touched = spark.read.parquet(touched_path)
-        landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
-        rows = landed.join(touched, ["batch_bucket", "batch_id"], "left_semi").select(
-            *FEED_SCHEMA.fieldNames()
-        )
+        batch_range = range_start("batch_id", BATCH_RANGE).alias("batch_range")
+        batch.select("*", batch_range).write.mode("append").partitionBy("batch_range").parquet(f"{out_dir}/landed")
+        touched = spark.read.parquet(write_table(
+            batch.select("batch_id", batch_range).distinct(),
+            f"{out_dir}/touched/epoch={epoch_id}-{uuid.uuid4().hex}"))
+        rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/landed") \
+            .join(touched, ["batch_range", "batch_id"], "left_semi").select(*FEED_SCHEMA.fieldNames())
         version = f"{out_dir}/versions/epoch={epoch_id}/{uuid.uuid4().hex}"
         fresh = LenientSync(rows, store, now).materialized(spark, f"{version}/work")
-        previous = _previous(spark, out_dir)
-        keys = touched.select("batch_id")
-        summary = _replace(previous.get("summary"), keys, fresh.summary)
-        rejects = _replace(previous.get("rejects"), keys, fresh.rejects)
-        staged = _replace(previous.get("staged"), keys, fresh.resolved)
-        written = {}
-        for name, df in (("summary", summary), ("rejects", rejects), ("staged", staged)):
-            written[name] = read_back(spark, write_table(df, f"{version}/{name}"), df)
-        new_store = apply_updates(
-            store, winners(written["staged"].filter(F.col("target") == "open"), ["batch_id"])
-        )
-        write_snapshot(new_store, f"{version}/store", inputs=(store_path,) if store_path else ())
+        base, width = _base(spark, store, out_dir)
+        previous = latest_outputs(spark, out_dir) if is_folder(spark, f"{out_dir}/versions_log") else None
+
+        def replace(name: str, df: DataFrame, key: str, width: int, starts: list[int]) -> DataFrame:
+            """The touched batches' rows in those ranges of a table; returns the ranges."""
+            before = previous and f"{previous}/{name}"
+            if before:
+                others = read_ranges(spark, before, df.schema, starts).join(touched, "batch_id", "left_anti")
+                df = others.select(*df.columns).unionByName(df)
+            write_ranges(df, key, width, f"{version}/{name}", previous=before, replaced=starts)
+            return read_ranges(spark, f"{version}/{name}", df.schema, starts)
+
+        batches = _starts(touched, "batch_id", BATCH_RANGE)
+        replace("summary", fresh.summary, "batch_id", BATCH_RANGE, batches)
+        replace("rejects", fresh.rejects, "batch_id", BATCH_RANGE, batches)
+        # All records that the touched batches name, also where an update was withdrawn.
+        records = _starts(fresh.classified, "id", width)
+        staged = replace("staged", fresh.resolved, "id", width, records)
+        renewed = apply_updates(read_ranges(spark, base, STORE_SCHEMA, records),
+                                winners(staged.filter(F.col("target") == "open"), ["batch_id"]))
+        write_ranges(renewed, "id", width, f"{version}/store", previous=f"{previous}/store" if previous else base,
+                     replaced=records, count=F.col("is_open"))
         _mark_latest(spark, out_dir, epoch_id, version)
 
     return (
@@ -103,14 +121,6 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
     )
 
 
-def _previous(spark: SparkSession, out_dir: str) -> dict:
-    """The last published version's tables, or nothing before the first epoch."""
-    path = latest_outputs(spark, out_dir) if is_folder(spark, f"{out_dir}/versions_log") else None
-    if path is None:
-        return {}  # no version has been published yet
-    return {name: spark.read.parquet(f"{path}/{name}") for name in ("summary", "rejects", "staged")}
-
-
 def _mark_latest(spark: SparkSession, out_dir: str, epoch_id: int, published: str) -> None:
     spark.createDataFrame(
         [(epoch_id, published)], "epoch bigint, path string"
@@ -120,7 +130,8 @@ def _mark_latest(spark: SparkSession, out_dir: str, epoch_id: int, published: st
 
 
 def latest_outputs(spark: SparkSession, out_dir: str) -> str:
-    """Folder of the last published version."""
+    """Folder of the last published version, whose ``summary``, ``rejects``, ``staged``
+    and ``store`` are read with :func:`syncwright.sources.ranges.read_ranges`."""
     log = spark.read.schema("epoch bigint, path string, logged_at timestamp").parquet(
         f"{out_dir}/versions_log"
     )
@@ -129,8 +140,8 @@ def latest_outputs(spark: SparkSession, out_dir: str) -> str:
 
 def run_sync_stream(spark: SparkSession, folder: str, store: DataFrame, now: _dt.datetime,
                     out_dir: str, checkpoint: str, table: str | None = "feed_rows",
-                    files_per_trigger=None, store_path: str | None = None) -> str:
+                    files_per_trigger=None) -> str:
     """Process every feed file available now; returns the last published folder."""
     source = stream_table(spark, folder, table, FEED_SCHEMA, files_per_trigger)
-    sync_stream(spark, source, store, now, out_dir, checkpoint, store_path).awaitTermination()
+    sync_stream(spark, source, store, now, out_dir, checkpoint).awaitTermination()
     return latest_outputs(spark, out_dir)
