@@ -1,18 +1,27 @@
 """Open records and pages of them, ordered by id.
 
-Rows are counted per bucket of ids first. A page then ranks only the buckets
-it overlaps, so its cost does not depend on how deep it lies, and the full
-export ranks every bucket on its own.
+Rows are counted per range of ids first. A page then reads only the ranges it
+overlaps, so its cost does not depend on how deep it lies, and the full export
+ranks every range on its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncwright.operators.ranking import ID_LEVELS, bucket_offsets, bucketed_rank
+from syncwright.operators.ranking import ID_LEVELS, bucketed_rank
 
 RECORD_COLUMNS = ["id", "name", "value", "status", "updated_at"]
+# Ranges that are counted at once. The first count gives each an equal share of
+# the 31-bit ids, and ids beyond them one more.
+RANGES = 4096
+FIRST_WIDTH = 2**31 // RANGES
+# Rows besides its own that a page may sort.
+MOST_SORTED = 1 << 16
 
 
 def open_records(store: DataFrame) -> DataFrame:
@@ -30,28 +39,65 @@ def ranked_open(store: DataFrame) -> DataFrame:
     return bucketed_rank(open_records(store), [], "id", "rank", levels=ID_LEVELS)
 
 
-def page(store: DataFrame, page_no: int, page_size: int) -> DataFrame:
+class Span(NamedTuple):
+    """Neighbouring ranges of ids: their ends, the rows before and inside them."""
+
+    low: int
+    high: int
+    before: int
+    rows: int
+
+
+def spanned(ranges: Iterable[tuple[int, int, int]], start: int, end: int) -> Span | None:
+    """The ranges ``(low, high, rows)`` that hold the positions from ``start`` to
+    before ``end``."""
+    held, before = [], 0
+    for low, high, rows in sorted(ranges):
+        if before < end and before + rows > start:
+            held.append(Span(low, high, before, rows))
+        before += rows
+    if not held:
+        return None
+    return Span(held[0].low, held[-1].high, held[0].before, sum(r.rows for r in held))
+
+
+def _counted(rows: DataFrame, part: Column) -> list[tuple[int, int, int]]:
+    """Least id, greatest id and rows of each part; there are few parts."""
+    found = rows.groupBy(part).agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    return [(r.low, r.high, r.n) for r in found.collect()]
+
+
+def page(store: DataFrame, page_no: int, page_size: int, *, before: int = 0, total: int | None = None) -> DataFrame:
     """Page ``page_no`` (from 1) of ``page_size`` open records, with the total.
 
-    Raises ``ValueError`` when either argument is below 1.
+    ``store`` may be a part of all records that is known to hold the page; then
+    ``before`` counts the open records before that part, and ``total`` all of them.
+    Raises ``ValueError`` when the page or its size is below 1.
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page and page_size must be at least 1")
-    start = (page_no - 1) * page_size
+    start = (page_no - 1) * page_size - before
     end = start + page_size
     rows = open_records(store)
-    buckets = bucket_offsets(rows, [], "id", levels=ID_LEVELS)
-    overlapped = buckets.filter((F.col("offset") < end) & (F.col("offset") + F.col("rows") > start))
-    rows = (
-        bucketed_rank(rows, [], "id", "rank", offsets=overlapped)
-        .filter((F.col("rank") >= start) & (F.col("rank") < end))
-        .orderBy("id")
-        .limit(page_size)  # at most as many are left; a top-k spares the sort's shuffle
-    )
-    # The total is a single row, so broadcasting it is size-safe.
-    return rows.crossJoin(F.broadcast(open_total(store))).select(
+    ranges = _counted(rows, F.expr(f"least(greatest(id div {FIRST_WIDTH}, -1), {RANGES})"))
+    if total is None:
+        total = sum(n for _, _, n in ranges)
+    span = spanned(ranges, start, end)
+    while span and span.rows > page_size + MOST_SORTED and span.low < span.high:
+        width = (span.high - span.low) // RANGES + 1
+        inside = _counted(rows.filter(F.col("id").between(span.low, span.high)), F.expr(f"(id - {span.low}) div {width}"))
+        found = spanned(inside, start - span.before, end - span.before)
+        if found.rows == span.rows:
+            break
+        span = found._replace(before=span.before + found.before)
+    if span is None:
+        found = rows.limit(0)
+    else:
+        found = rows.filter(F.col("id").between(span.low, span.high)) \
+            .orderBy("id").offset(start - span.before).limit(page_size)
+    return found.select(
         *RECORD_COLUMNS,
-        "total",
+        F.lit(total).cast("long").alias("total"),
         F.lit(page_no).cast("int").alias("page"),
         F.lit(page_size).cast("int").alias("page_size"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from syncwright.functions import trim_ws, utf16_longer_than
 from syncwright.operators import lenient as L
 from syncwright.operators.ranking import ID_LEVELS, bucketed_rank, first_k
+from syncwright.plans import store_versions as V
 from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, resolve_now, run_dir
 from syncwright.sources.sinks import append_table, read_back, write_snapshot, write_table
@@ -203,7 +204,9 @@ def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None
     run resumes; failed batches don't count. It is written before the snapshot, so
     every finished snapshot has its marker. With ``last`` None every batch is
     applied. Batches at or below ``last`` are never read (the filter reaches the
-    Parquet scan).
+    Parquet scan). Where ``store_path`` is a version in ranges of ids (see
+    :mod:`syncwright.plans.store_versions`), the snapshot is its next version and
+    writes only the ranges that the batches update.
     """
     now = resolve_now(spark, now)
     feed = read_feed(spark, root)
@@ -211,11 +214,15 @@ def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None
         feed = feed.filter(F.col("batch_id") > F.lit(last))
     store_path = store_path or table_path(root, "record_store")
     out = out_dir or run_dir(spark, "resume_sync_feed")
-    sync = LenientSync(feed, read_table(spark, store_path, STORE_SCHEMA), now).materialized(spark, out)
+    versioned = V.is_version(spark, store_path)
+    store = V.read_version(spark, store_path) if versioned else read_table(spark, store_path, STORE_SCHEMA)
+    sync = LenientSync(feed, store, now).materialized(spark, out)
     applied = sync.classified.select("batch_id").join(sync.failures, "batch_id", "left_anti").agg(
         F.coalesce(F.max("batch_id"), F.lit(last).cast("long")).alias("highest_batch_id")
     )
     write_table(applied, f"{out}/progress")
+    if versioned:
+        return V.read_version(spark, V.next_version(spark, store_path, sync.latest, f"{out}/store"))
     path = write_snapshot(sync.new_store, f"{out}/store", inputs=(store_path,))
     return read_back(spark, path, sync.new_store)
 

@@ -36,15 +36,14 @@ from pyspark.sql import types as T
 
 from syncwright.operators.update import apply_updates, winners
 from syncwright.plans.lenient import LenientSync
-from syncwright.sources.ranges import range_start, ranges_of, read_ranges, write_ranges
+from syncwright.plans.store_versions import first_version, is_version, range_width, starts_of
+from syncwright.sources.ranges import range_start, read_ranges, write_ranges
 from syncwright.sources.sinks import write_table
 from syncwright.sources.tables import FEED_SCHEMA, STORE_SCHEMA, is_folder
 from syncwright.streaming.payload_stream import stream_table
 
 # Batch ids in one range of the landed rows, summaries and rejects.
 BATCH_RANGE = 256
-# Records in one range of the store, on average.
-STORE_RANGE_ROWS = 1_000_000
 LANDED_SCHEMA = T.StructType(FEED_SCHEMA.fields + [T.StructField("batch_range", T.LongType())])
 SUMMARY_SCHEMA = T.StructType(
     [T.StructField(c, T.LongType()) for c in ("batch_id", "fetched", "updated", "skipped", "rejected")]
@@ -52,23 +51,14 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _starts(df: DataFrame, key: str, width: int) -> list[int]:
-    """The ranges that hold the non-null keys of ``df``; a few numbers per range."""
-    start = range_start(key, width).alias("start")
-    return [r.start for r in df.filter(F.col(key).isNotNull()).select(start).distinct().collect()]
-
-
-def _base(spark: SparkSession, store: DataFrame, out_dir: str) -> tuple[str, int]:
-    """The store before any update, in ranges of ids, and the width of a range."""
+def _base(spark: SparkSession, store: DataFrame, out_dir: str) -> str:
+    """The store before any update, in ranges that all versions refer to."""
     path = f"{out_dir}/base"
-    if not is_folder(spark, f"{path}/manifest"):
-        rows, highest = store.agg(F.count("*"), F.max("id")).first()
-        width = max(1, (highest or 0) * STORE_RANGE_ROWS // max(rows, 1) + 1)
+    if not is_version(spark, path):
         # An attempt that was cut short leaves a folder without a manifest.
-        attempt = write_ranges(store, "id", width, f"{path}-{uuid.uuid4().hex}", count=F.col("is_open"))
+        attempt = first_version(store, f"{path}-{uuid.uuid4().hex}")
         spark.read.parquet(f"{attempt}/manifest").coalesce(1).write.parquet(f"{path}/manifest")
-    ranges = ranges_of(spark, path)
-    return path, ranges[0].last - ranges[0].first + 1 if ranges else 1
+    return path
 
 
 def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _dt.datetime,
@@ -89,7 +79,8 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
             .join(touched, ["batch_range", "batch_id"], "left_semi").select(*FEED_SCHEMA.fieldNames())
         version = f"{out_dir}/versions/epoch={epoch_id}/{uuid.uuid4().hex}"
         fresh = LenientSync(rows, store, now).materialized(spark, f"{version}/work")
-        base, width = _base(spark, store, out_dir)
+        base = _base(spark, store, out_dir)
+        width = range_width(spark, base)
         previous = latest_outputs(spark, out_dir) if is_folder(spark, f"{out_dir}/versions_log") else None
 
         def replace(name: str, df: DataFrame, key: str, width: int, starts: list[int]) -> DataFrame:
@@ -101,11 +92,11 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
             write_ranges(df, key, width, f"{version}/{name}", previous=before, replaced=starts)
             return read_ranges(spark, f"{version}/{name}", df.schema, starts)
 
-        batches = _starts(touched, "batch_id", BATCH_RANGE)
+        batches = starts_of(touched, "batch_id", BATCH_RANGE)
         replace("summary", fresh.summary, "batch_id", BATCH_RANGE, batches)
         replace("rejects", fresh.rejects, "batch_id", BATCH_RANGE, batches)
         # All records that the touched batches name, also where an update was withdrawn.
-        records = _starts(fresh.classified, "id", width)
+        records = starts_of(fresh.classified, "id", width)
         staged = replace("staged", fresh.resolved, "id", width, records)
         renewed = apply_updates(read_ranges(spark, base, STORE_SCHEMA, records),
                                 winners(staged.filter(F.col("target") == "open"), ["batch_id"]))

@@ -30,7 +30,8 @@ def test_open_records_scan_is_pruned_and_filtered(spark, data_dir):
     assert "ReadSchema: struct<is_open:boolean>" in text
     page = paging_jobs.page_open_records(spark, str(data_dir / "sf0.001"))
     text = plan(page)
-    assert "PushedFilters: [IsNotNull(is_open), EqualTo(is_open,true)]" in text
+    for pushed in ("EqualTo(is_open,true)", "GreaterThanOrEqual(id,"):
+        assert pushed in text
     assert "TakeOrderedAndProject" in text
 
 

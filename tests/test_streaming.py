@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from builders import feed, store
 from compare import rows_of_spark
 from syncwright.operators import payloads as PO
+from syncwright.plans import store_versions
 from syncwright.plans.lenient import LenientSync
 from syncwright.sources.ranges import ranges_of, read_ranges
 from syncwright.sources.tables import FEED_SCHEMA, STORE_SCHEMA, read_feed, read_payloads, read_store
@@ -84,7 +85,7 @@ def test_feed_sync_stream_with_restart(spark, data_dir, tmp_path):
 def test_an_epoch_rewrites_only_what_it_touches(spark, tmp_path, monkeypatch):
     """Made-up records, ten to a range; the second epoch brings one batch, the
     third repairs an earlier one so that it fails and its updates are withdrawn."""
-    monkeypatch.setattr(feed_stream, "STORE_RANGE_ROWS", 10)
+    monkeypatch.setattr(store_versions, "RANGE_ROWS", 10)
     monkeypatch.setattr(feed_stream, "BATCH_RANGE", 2)
     at = datetime.datetime(2023, 1, 1)
     records = store(spark, [(i, "old", Decimal(1), "s", at, i % 7 > 0) for i in range(1, 101)])
@@ -105,6 +106,6 @@ def test_an_epoch_rewrites_only_what_it_touches(spark, tmp_path, monkeypatch):
             got = read_ranges(spark, f"{published}/{name.removeprefix('new_')}", want.schema)
             assert rows_of_spark(got) == rows_of_spark(want)
     first, second, third = folders
-    assert len(first["store"]) == 10 or len(first["store"]) == 11
+    assert len(first["store"]) == 10
     assert len(second["store"] - first["store"]) == len(second["staged"] - first["staged"]) == 1
     assert len(third["store"] - second["store"]) == 2 and len(third["summary"] & second["summary"]) == 1
