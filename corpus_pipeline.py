@@ -21,18 +21,22 @@ from syncwright.session import run_dir
 
 @job
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, which null and empty texts don't."""
     verdict = lines.free_name(docs, "quality")
     return quality.with_quality(docs, verdict).where(F.col(verdict)["kept"]).drop(verdict)
 
 
 @job
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the long lines they share with others."""
+    """Documents without the long lines they share with others.
+
+    A column ``n_chars`` follows the text; null and empty texts stay as they are.
+    """
     before, lost = lines.free_name(docs, "lines_before"), lines.free_name(docs, "lines_lost")
     shorter = lines.drop_shared_lines(docs, counts=(before, lost))
-    return shorter.withColumn("n_chars", F.when(F.col(lost) > 0, F.length("text")).otherwise(F.col("n_chars"))) \
-        .select(*docs.columns)
+    if "n_chars" in docs.columns:
+        shorter = shorter.withColumn("n_chars", F.when(F.col(lost) > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return shorter.select(*docs.columns)
 
 
 def _keyed(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
@@ -69,7 +73,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 @job
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents in training sequences."""
+    """Pieces of the documents in training sequences; null and empty texts give
+    their end token alone."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack_documents(docs, tokenizer, end_id=1)
 
