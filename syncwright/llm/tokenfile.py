@@ -16,6 +16,7 @@ then the blocks of all planes. The header has the sections' places.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -36,6 +37,7 @@ SHARD_TOKENS = 4_000_000
 
 
 def _filesystem(path: str) -> tuple[pa.fs.FileSystem, str]:
+    path = re.sub("^s3[an]://", "s3://", path)  # Spark's names for what Arrow calls s3
     if path.startswith("file:"):
         path = "/" + path.removeprefix("file:").lstrip("/")
     if "://" in path:
