@@ -19,7 +19,7 @@ import functools
 import hashlib
 import os
 import re
-from itertools import accumulate, count
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +57,13 @@ class Word:
             ahead = a_ends[i] - b_ends[j]
             i, j = i + (ahead <= 0), j + (ahead >= 0)
             if not ahead:
-                groups.append(f"{','.join(map(str, a[a_start:i]))}|{','.join(map(str, b[b_start:j]))}")
+                if i - a_start == j - b_start == 1:
+                    groups.append(f"{a[a_start]}|{b[b_start]}")
+                else:
+                    groups.append(f"{','.join(map(str, a[a_start:i]))}|{','.join(map(str, b[b_start:j]))}")
                 a_start, b_start = i, j
         self.sizes = len(a), len(b), len(groups), len(pairs)
-        self.groups, self.pairs = ";".join(groups), np.array(pairs)
+        self.groups, self.pairs = ";".join(groups), pairs
 
 
 class Aligner:
@@ -83,11 +86,11 @@ class Aligner:
 
     def align(self, stretches: list[str]) -> list[Word | None]:
         """The alignments of stretches that a space comes before."""
-        encoded = zip(stretches, self.a.encode_batch([" " + s for s in stretches], add_special_tokens=False),
-                      self.b.encode(stretches, num_threads=1))
-        found = []
-        for stretch, first, b in encoded:
-            a = first.ids
+        found, tokenize = [], self.a.model.tokenize
+        others = iter(self.a.encode_batch([" " + s for s in stretches if not _plain(s)], add_special_tokens=False))
+        for stretch, b in zip(stretches, self.b.encode(stretches, num_threads=1)):
+            # Splitting leaves ASCII letters as they are; the vocabulary shows their space as \u0120.
+            a = [t.id for t in tokenize("\u0120" + stretch)] if _plain(stretch) else next(others).ids
             a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
             alike = stretch and b"".join(a_bytes) == b"".join(b_bytes) == b" " + stretch.encode()
             found.append(Word(a, b, [*accumulate(map(len, a_bytes))], [*accumulate(map(len, b_bytes))]) if alike else None)
@@ -108,6 +111,10 @@ class Aligner:
         return words
 
 
+def _plain(stretch: str) -> bool:
+    return stretch.isascii() and stretch.isalpha()
+
+
 def _byte_characters() -> dict[int, str]:
     """The character that byte-level vocabularies show for each byte."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
@@ -129,12 +136,12 @@ def _runs(*keys: np.ndarray) -> np.ndarray:
 
 def pair_bitmaps(docs: np.ndarray, pairs: np.ndarray, links: np.ndarray) -> pa.StructArray:
     """Each pair's ids, documents, links and bitmap parts, from ``links`` (over 0)
-    between the ids of ``pairs`` in ``docs``; a pair comes once per document."""
+    between the ids of ``pairs`` in ``docs``, ordered by pair and document."""
     n_planes = int(links.max(initial=1) - 1).bit_length() + 1
     planes = [np.flatnonzero(links > 0), *(np.flatnonzero((links - 1) >> p & 1) for p in range(n_planes - 1))]
     plane, at = np.repeat(np.arange(n_planes), [len(p) for p in planes]), np.concatenate(planes)
     doc, pair = docs[at], pairs[at]
-    order = np.lexsort((doc, plane, pair))
+    order = np.argsort(pair * n_planes + plane, kind="stable")
     doc, pair, plane = doc[order], pair[order], plane[order]
     heads = _runs(pair, plane, doc >> 5)
     parts = np.empty(len(heads), PART)
@@ -197,15 +204,16 @@ def _block(number: int, ids: pa.Array, texts: list[list[Word]], groups: list[str
     doc, word = np.divmod(held, max(len(words), 1))
     # The pairs of each document's words, a pair once per document.
     n_pairs = np.array([len(w.pairs) for w in words], np.int64)
-    pairs = np.concatenate([w.pairs for w in words]) if words else np.empty(0, np.int64)
-    n = n_pairs[word] if len(word) else word
-    at = np.repeat((np.cumsum(n_pairs) - n_pairs)[word] - np.cumsum(n) + n, n) + np.arange(n.sum()) if len(word) else word
-    doc, pair, links = np.repeat(doc, n), pairs[at], np.repeat(repeats, n)
-    order = np.lexsort((doc, pair))
-    doc, pair, links = doc[order], pair[order], links[order]
-    heads = _runs(doc, pair)
+    known, pairs = np.unique(np.array([*chain.from_iterable(w.pairs for w in words)], np.int64), return_inverse=True)
+    n = n_pairs[word]
+    at = np.repeat((np.cumsum(n_pairs) - n_pairs)[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
+    held = pairs[at] * len(texts) + np.repeat(doc, n)
+    order = np.argsort(held)
+    held, links = held[order], np.repeat(repeats, n)[order]
+    heads = _runs(held)
     links = np.add.reduceat(links, heads) if len(heads) else links
-    bitmaps = pair_bitmaps(doc[heads], pair[heads], links)
+    pair, doc = np.divmod(held[heads], max(len(texts), 1))
+    bitmaps = pair_bitmaps(doc, known[pair], links)
     docs = pa.StructArray.from_arrays(
         [ids, *(pa.array(c, pa.int64()) for c in sizes.T), pa.array(groups, pa.string())],
         names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"])
