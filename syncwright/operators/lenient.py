@@ -112,6 +112,13 @@ def field_rule_flags(rows: DataFrame) -> DataFrame:
     )
 
 
+# Columns that decide which rows are accepted, and which batches can be staged.
+VERDICT_COLUMNS = ["batch_id", "pos", "id", "bad_id", "no_name", "long_name", "field_ok"]
+STAGING_COLUMNS = ["long_status", "value_cents", "time_ok"]
+# The other fields that a record brings to the store.
+RECORD_FIELDS = ["name", "status", "updated_at"]
+
+
 def field_errors_array(bad_id: Column, no_name: Column, long_name: Column) -> Column:
     return F.array_compact(
         F.array(
@@ -230,19 +237,12 @@ def batch_failures(classified: DataFrame) -> DataFrame:
 def applicable(classified: DataFrame, failures: DataFrame) -> DataFrame:
     """Accepted rows of batches that do not fail, as staged values.
 
-    ``failures`` has one row per failed batch; the anti-join keeps the rest.
+    ``failures`` has one row per failed batch; the anti-join keeps the rest. Fields
+    that ``classified`` lacks are left out.
     """
-    return (
-        classified.filter("accepted")
-        .join(failures.select("batch_id"), "batch_id", "left_anti")
-        .select(
-            "batch_id",
-            "pos",
-            "id",
-            "seq",
-            "name",
-            F.col("value_cents").alias("value"),
-            "status",
-            "updated_at",
-        )
+    rows = classified.filter("accepted").join(failures.select("batch_id"), "batch_id", "left_anti")
+    fields = {"name": "name", "value": "value_cents", "status": "status", "updated_at": "updated_at"}
+    return rows.select(
+        "batch_id", "pos", "id", "seq",
+        *[F.col(column).alias(name) for name, column in fields.items() if column in rows.columns],
     )

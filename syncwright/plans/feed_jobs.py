@@ -41,14 +41,21 @@ def lenient_sync(spark: SparkSession, root: str, now=None) -> LenientSync:
     return LenientSync(read_feed(spark, root), read_store(spark, root), resolve_now(spark, now))
 
 
-def validated_sync(spark: SparkSession, root: str, job_name: str, now=None,
-                   validated: bool = True) -> LenientSync:
-    """The lenient sync with its normalised (and, by default, validated)
-    frames written once, for jobs that read them along several branches
-    (see :meth:`LenientSync.materialized`)."""
-    return lenient_sync(spark, root, now).materialized(
-        spark, run_dir(spark, job_name), validated=validated
-    )
+def validated_sync(spark: SparkSession, root: str, job_name: str, now=None, *, validated: str | None = None,
+                   several: bool = True, fields: list[str] | None = None) -> LenientSync:
+    """The lenient sync for a report.
+
+    ``validated`` names the validated table of an earlier sync of the same feed
+    (``{out_dir}/validated`` of :meth:`LenientSync.run`), which is then read as it
+    is. Otherwise the columns that decide about rows and batches are written once,
+    with the ``fields`` that the report shows besides; the validated frame too
+    where the report reads it ``several`` times.
+    """
+    sync = lenient_sync(spark, root, now)
+    if validated is not None:
+        return LenientSync.from_validated(sync.feed, sync.store, sync.now, validated)
+    columns = [*L.VERDICT_COLUMNS, *L.STAGING_COLUMNS, *(fields or [])]
+    return sync.materialized(spark, run_dir(spark, job_name), validated=several, columns=columns)
 
 
 # -- record pipeline ---------------------------------------------------------
@@ -81,9 +88,9 @@ def first_valid_per_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_index(spark: SparkSession, root: str, validated: str | None = None) -> DataFrame:
     """Rows repeating an accepted id of their batch, with the reported index."""
-    sync = validated_sync(spark, root, "duplicate_index", validated=False)
+    sync = validated_sync(spark, root, "duplicate_index", validated=validated, several=False)
     rows = sync.classified.filter("duplicate")
     return rows.select(
         "batch_id",
@@ -95,9 +102,9 @@ def duplicate_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+def feed_rejects(spark: SparkSession, root: str, validated: str | None = None) -> DataFrame:
     """Every rejected feed row with the service's numbered message."""
-    return validated_sync(spark, root, "feed_rejects", validated=False).rejects
+    return validated_sync(spark, root, "feed_rejects", validated=validated, several=False, fields=["id_text"]).rejects
 
 
 def _batches(sync: LenientSync) -> DataFrame:
@@ -105,13 +112,13 @@ def _batches(sync: LenientSync) -> DataFrame:
 
 
 @job
-def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
+def batch_error_list(spark: SparkSession, root: str, validated: str | None = None) -> DataFrame:
     """Per batch, all reject messages ordered by position.
 
     The full list of one batch necessarily lives in one row; the reject table
     (``feed_rejects``) is the scalable form of the same data.
     """
-    sync = validated_sync(spark, root, "batch_error_list")
+    sync = validated_sync(spark, root, "batch_error_list", validated=validated, fields=["id_text"])
     lists = L.message_lists(sync.rejects)
     errors = F.coalesce("messages", F.array().cast("array<string>"))
     return (
@@ -123,9 +130,9 @@ def batch_error_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def capped_error_samples(spark: SparkSession, root: str) -> DataFrame:
+def capped_error_samples(spark: SparkSession, root: str, validated: str | None = None) -> DataFrame:
     """Per batch with rejects, its first ten messages and the reject count."""
-    rej = validated_sync(spark, root, "capped_error_samples").rejects
+    rej = validated_sync(spark, root, "capped_error_samples", validated=validated, fields=["id_text"]).rejects
     counts = rej.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
     sample = (
         first_k(rej, ["batch_id"], "pos", ERROR_SAMPLE_SIZE)
@@ -137,9 +144,9 @@ def capped_error_samples(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def stage_feed_records(spark: SparkSession, root: str, now=None) -> DataFrame:
+def stage_feed_records(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Accepted rows of passing batches, cast to the five storage types."""
-    staged = validated_sync(spark, root, "stage_feed_records", now).staged
+    staged = validated_sync(spark, root, "stage_feed_records", now, validated=validated, fields=L.RECORD_FIELDS).staged
     return staged.select(
         "batch_id",
         "pos",
@@ -167,9 +174,9 @@ def failed_feed_batches(spark: SparkSession, root: str, now=None,
 
 
 @job
-def skipped_records(spark: SparkSession, root: str, now=None) -> DataFrame:
+def skipped_records(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Accepted rows of passing batches whose store row is closed or missing."""
-    resolved = validated_sync(spark, root, "skipped_records", now).resolved
+    resolved = validated_sync(spark, root, "skipped_records", now, validated=validated).resolved
     return resolved.filter(F.col("target") != "open").select(
         "batch_id", "pos", "id", F.col("target").alias("reason")
     )
@@ -231,9 +238,9 @@ def resume_sync_feed(spark: SparkSession, root: str, now=None, last: int | None
 
 
 @job
-def sync_totals(spark: SparkSession, root: str, now=None) -> DataFrame:
+def sync_totals(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Whole-feed totals; accepted..skipped sum over batches that do not fail."""
-    sync = validated_sync(spark, root, "sync_totals", now)
+    sync = validated_sync(spark, root, "sync_totals", now, validated=validated)
     per_batch = sync.classified.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("fetched"), F.count_if("accepted").alias("accepted")
     )
@@ -262,9 +269,9 @@ RULE_LABELS = [
 
 
 @job
-def reject_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+def reject_rule_counts(spark: SparkSession, root: str, validated: str | None = None) -> DataFrame:
     """Per batch and rule, the rejected rows whose message includes the rule."""
-    sync = validated_sync(spark, root, "reject_rule_counts", validated=False)
+    sync = validated_sync(spark, root, "reject_rule_counts", validated=validated, several=False)
     rej = sync.classified.filter(~F.col("accepted"))
     rules = F.array_compact(
         F.array(*[F.when(F.col(flag), F.lit(label)) for flag, label in RULE_LABELS])
@@ -298,9 +305,9 @@ def hot_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def ghost_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
+def ghost_ids(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Accepted ids of passing batches that the store does not hold."""
-    resolved = validated_sync(spark, root, "ghost_ids", now).resolved
+    resolved = validated_sync(spark, root, "ghost_ids", now, validated=validated).resolved
     resolved = resolved.filter(F.col("target") == "missing")
     return resolved.groupBy("id").agg(
         F.count(F.lit(1)).alias("batches"),
@@ -310,9 +317,9 @@ def ghost_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 @job
-def closed_record_attempts(spark: SparkSession, root: str, now=None) -> DataFrame:
+def closed_record_attempts(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Closed store records that still receive accepted updates."""
-    resolved = validated_sync(spark, root, "closed_record_attempts", now).resolved
+    resolved = validated_sync(spark, root, "closed_record_attempts", now, validated=validated).resolved
     resolved = resolved.filter(F.col("target") == "closed")
     return resolved.groupBy("id").agg(
         F.first("store_is_open").alias("is_open"),
@@ -322,9 +329,9 @@ def closed_record_attempts(spark: SparkSession, root: str, now=None) -> DataFram
 
 
 @job
-def contested_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
+def contested_ids(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Open records updated by several passing batches, and the winning batch."""
-    resolved = validated_sync(spark, root, "contested_ids", now).resolved
+    resolved = validated_sync(spark, root, "contested_ids", now, validated=validated).resolved
     resolved = resolved.filter(F.col("target") == "open")
     agg = resolved.groupBy("id").agg(
         F.count(F.lit(1)).alias("batches"),
@@ -341,9 +348,9 @@ def contested_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 @job
-def stale_updates(spark: SparkSession, root: str, now=None) -> DataFrame:
+def stale_updates(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Accepted updates that set an open record's time earlier than stored."""
-    resolved = validated_sync(spark, root, "stale_updates", now).resolved
+    resolved = validated_sync(spark, root, "stale_updates", now, validated=validated, fields=["updated_at"]).resolved
     return resolved.filter(
         (F.col("target") == "open") & (F.col("updated_at") < F.col("stored_updated_at"))
     ).select(
@@ -394,9 +401,9 @@ def id_update_history(spark: SparkSession, root: str, now=None,
 
 
 @job
-def store_changes(spark: SparkSession, root: str, now=None) -> DataFrame:
+def store_changes(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Before and after values of every record the sync changed."""
-    sync = validated_sync(spark, root, "store_changes", now)
+    sync = validated_sync(spark, root, "store_changes", now, validated=validated, fields=L.RECORD_FIELDS)
     old = sync.store.select("id", *[F.col(c).alias(f"old_{c}") for c in
                                     ("name", "value", "status", "updated_at")])
     new = sync.new_store.select("id", *[F.col(c).alias(f"new_{c}") for c in
@@ -446,15 +453,11 @@ def batch_integrity(feed: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(feed: DataFrame, integrity: DataFrame, out_dir: str) -> dict:
-    """Write the feed split into clean batches and quarantined ones
-    (conflicting copies or position gaps); returns their paths."""
+def quarantine(feed: DataFrame, integrity: DataFrame, path: str) -> str:
+    """Write the rows of batches with conflicting copies or position gaps, as they
+    landed; all other batches stay where they are."""
     bad = integrity.filter((F.col("conflicting") > 0) | ~F.col("dense")).select("batch_id")
-    return {
-        "clean": write_table(feed.join(bad, "batch_id", "left_anti"), f"{out_dir}/clean"),
-        "quarantined": write_table(feed.join(bad, "batch_id", "left_semi"),
-                                   f"{out_dir}/quarantined"),
-    }
+    return write_table(feed.join(bad, "batch_id", "left_semi"), path)
 
 
 @job
@@ -466,7 +469,7 @@ def feed_batch_integrity(spark: SparkSession, root: str) -> DataFrame:
     integrity = batch_integrity(feed)
     path = write_table(integrity, f"{out}/integrity")
     written = read_back(spark, path, integrity)
-    quarantine(feed, written, out)
+    quarantine(feed, written, f"{out}/quarantined")
     return written
 
 
@@ -493,13 +496,13 @@ def store_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
-def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
+def approx_distinct_ids(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """HyperLogLog++ estimates of distinct valid ids sent and ids accepted.
 
     A 0.5% relative standard deviation puts the promised 2% bound at four
     standard deviations; the sketch is 64 K registers, merged map-side.
     """
-    sync = validated_sync(spark, root, "approx_distinct_ids", now)
+    sync = validated_sync(spark, root, "approx_distinct_ids", now, validated=validated)
     rsd = DISTINCT_RSD
     sent = sync.normalized.agg(F.approx_count_distinct("id", rsd).alias("sent_ids"))
     accepted = sync.staged.agg(F.approx_count_distinct("id", rsd).alias("accepted_ids"))
@@ -509,9 +512,9 @@ def approx_distinct_ids(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 @job
-def approx_value_quantiles(spark: SparkSession, root: str, now=None) -> DataFrame:
+def approx_value_quantiles(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Per staged status, approximate 50th, 95th and 99th percentiles of values."""
-    staged = validated_sync(spark, root, "approx_value_quantiles", now).staged
+    staged = validated_sync(spark, root, "approx_value_quantiles", now, validated=validated, fields=["status"]).staged
     q = F.percentile_approx(
         F.col("value").cast("double"), [0.5, 0.95, 0.99], QUANTILE_ACCURACY
     )

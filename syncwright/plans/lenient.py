@@ -51,23 +51,32 @@ class LenientSync:
             return self.classified_table
         return L.classify(self.normalized)
 
-    def materialized(self, spark: SparkSession, out_dir: str,
-                     validated: bool = True) -> "LenientSync":
+    @classmethod
+    def from_validated(cls, feed: DataFrame, store: DataFrame, now: _dt.datetime, path: str) -> "LenientSync":
+        """The sync of a feed whose validated frame an earlier one wrote to ``path``
+        (see :meth:`run`); nothing is validated or written again."""
+        # A partition column is read as text.
+        table = feed.sparkSession.read.parquet(path).withColumn("accepted", F.col("accepted").cast("boolean"))
+        return cls(feed, store, now, normalized_table=table, classified_table=table, validated_path=path)
+
+    def materialized(self, spark: SparkSession, out_dir: str, validated: bool = True,
+                     columns: list[str] | None = None) -> "LenientSync":
         """The same sync with its validated frame written once to
         ``{out_dir}/validated`` and read back: every output then scans that
         table instead of re-running de-duplication and validation, and a lost
         executor recomputes from the table, not from the raw feed.
 
         With ``validated`` false only the normalised rows are written; that
-        suits a job that reads the validated frame once.
+        suits a job that reads the validated frame once. ``columns`` limits what
+        is written to the normalised columns that a job needs.
         """
         if self.validated_path:
             return self
         # The normalised rows feed three branches of the classification
         # (first positions, their ranks, the join back); writing them once
         # means the raw feed is read and de-duplicated once.
-        normalized_path = write_table(self.normalized, f"{out_dir}/normalized")
-        normalized = read_back(spark, normalized_path, self.normalized)
+        rows = self.normalized.select(*columns) if columns else self.normalized
+        normalized = read_back(spark, write_table(rows, f"{out_dir}/normalized"), rows)
         classified = L.classify(normalized)
         if not validated:
             return LenientSync(self.feed, self.store, self.now, normalized_table=normalized)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from syncwright.operators import lenient as L
 from syncwright.operators.update import FIELDS, apply_updates
-from syncwright.plans.feed_jobs import validated_sync
+from syncwright.plans.feed_jobs import lenient_sync
 from syncwright.plans.lenient import LenientSync
 from syncwright.session import job, run_dir
 from syncwright.sources.sinks import read_back, write_snapshot, write_table
@@ -24,7 +24,7 @@ def retry_failed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
     fetched, dropped, rejected, updated and skipped. Writes the new store.
     """
     out = run_dir(spark, "retry_failed_batches")
-    first = validated_sync(spark, root, "retry_failed_batches", now)
+    first = lenient_sync(spark, root, now).materialized(spark, run_dir(spark, "retry_failed_batches"))
     failed = first.failures.select("batch_id")
     failed = read_back(spark, write_table(failed, f"{out}/failed"), failed)
     rule = L.staging_rule(F.col("long_status"), F.col("value_cents"), F.col("time_ok"))
@@ -57,7 +57,7 @@ def revert_feed_batch(spark: SparkSession, root: str, now=None, bad: int | None
     they would have without it and the batch those come from (null: the values
     from before the sync). Writes the store with these values.
     """
-    sync = validated_sync(spark, root, "revert_feed_batch", now)
+    sync = lenient_sync(spark, root, now).materialized(spark, run_dir(spark, "revert_feed_batch"))
     if bad is None:
         bad = sync.summary.filter(~F.col("failed")).agg(F.max("batch_id")).first()[0]
     earlier = F.when(F.col("batch_id") < F.lit(bad), F.struct("batch_id", *FIELDS))
