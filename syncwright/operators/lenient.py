@@ -37,6 +37,7 @@ from syncwright.functions import (
     valid_record_id,
 )
 from syncwright.operators.ranking import bucketed_rank, null_safe_key
+from syncwright.operators.skew import spread_join
 
 # Messages of the lenient validation, in rule order.
 MSG_BAD_ID = "Invalid or missing ID"
@@ -141,21 +142,31 @@ def survivors(flagged: DataFrame) -> DataFrame:
     return bucketed_rank(firsts, ["batch_id"], "first_pos", "seq")
 
 
-def classify(flagged: DataFrame) -> DataFrame:
+def record_key(batch_id: Column, record_id: Column) -> Column:
+    """One number for a batch and a valid id; null for an invalid one."""
+    return F.when(record_id.isNotNull(), F.xxhash64(batch_id, record_id))
+
+
+def classify(flagged: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Every distinct row with ``accepted``, ``first_pos``, ``seq`` (rank of the
     accepted row of its id) and ``duplicate``.
 
     The join key spreads invalid ids (null) so they do not pile up in one
-    task; valid hot ids are split by adaptive skew-join handling.
+    task. Valid ids that fill much of a batch are spread where ``hot`` names their
+    :func:`record_key`; otherwise adaptive skew-join handling splits them.
     """
     keys = survivors(flagged).select(
         F.col("batch_id").alias("__batch"), F.col("id").alias("__key"), "first_pos", "seq"
     )
-    joined = flagged.join(
+    joined = spread_join(
+        flagged,
         keys,
         (F.col("batch_id") == F.col("__batch"))
         & (null_safe_key(F.col("id"), F.col("pos")) == F.col("__key")),
-        "left",
+        hot=hot,
+        large_key=record_key(F.col("batch_id"), F.col("id")),
+        small_key=record_key(F.col("__batch"), F.col("__key")),
+        spread_by=F.col("pos"),
     ).drop("__batch", "__key")
     return joined.withColumn(
         "accepted", F.coalesce(F.col("pos") == F.col("first_pos"), F.lit(False))

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from syncwright.operators.skew import spread_join
+
 FIELDS = ["name", "value", "status", "updated_at"]
 
 
-def resolve_targets(staged: DataFrame, store: DataFrame) -> DataFrame:
-    """Attach the store state of each staged row's id.
+def resolve_targets(staged: DataFrame, store: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Attach the store state of each staged row's id; ids in ``hot``, which many
+    batches update, are spread over several tasks.
 
     Adds ``target`` ('open', 'closed' or 'missing'), ``store_is_open`` and
     ``stored_updated_at``. A null ``is_open`` counts as closed.
@@ -26,7 +29,8 @@ def resolve_targets(staged: DataFrame, store: DataFrame) -> DataFrame:
         F.col("is_open").alias("store_is_open"),
         F.col("updated_at").alias("stored_updated_at"),
     )
-    joined = staged.join(state, F.col("id") == F.col("__sid"), "left")
+    joined = spread_join(staged, state, F.col("id") == F.col("__sid"), hot=hot, large_key=F.col("id"),
+                         small_key=F.col("__sid"), spread_by=F.col("batch_id"))
     target = (
         F.when(F.col("__sid").isNull(), F.lit("missing"))
         .when(F.col("store_is_open"), F.lit("open"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.operators import lenient as L
+from syncwright.operators.skew import hot_keys
 from syncwright.operators.update import apply_updates, resolve_targets, winners
 from syncwright.sources.sinks import read_back, write_snapshot, write_table
 
@@ -77,7 +78,8 @@ class LenientSync:
         # means the raw feed is read and de-duplicated once.
         rows = self.normalized.select(*columns) if columns else self.normalized
         normalized = read_back(spark, write_table(rows, f"{out_dir}/normalized"), rows)
-        classified = L.classify(normalized)
+        hot = hot_keys(normalized, L.record_key(F.col("batch_id"), F.col("id")))
+        classified = L.classify(normalized, hot)
         if not validated:
             return LenientSync(self.feed, self.store, self.now, normalized_table=normalized)
         # Partitioned by acceptance: rejects read only rejected rows and
@@ -103,7 +105,9 @@ class LenientSync:
     @cached_property
     def resolved(self) -> DataFrame:
         """Staged rows with the state of their store row."""
-        return resolve_targets(self.staged, self.store)
+        # Looking for hot ids takes a pass over the ids, so only over a written table.
+        hot = hot_keys(self.classified.filter("accepted"), F.col("id")) if self.validated_path else None
+        return resolve_targets(self.staged, self.store, hot)
 
     @cached_property
     def latest(self) -> DataFrame:
