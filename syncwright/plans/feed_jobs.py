@@ -400,6 +400,36 @@ def id_update_history(spark: SparkSession, root: str, now=None,
     return read_back(spark, append_table(new, path), log)
 
 
+@job
+def month_end_positions(spark: SparkSession, root: str, now=None, first: str = "2024-01", last: str = "2024-12",
+                        validated: str | None = None) -> DataFrame:
+    """Open records and their total value by status at the end of each month.
+
+    A record stands as its latest version by the sources' own change times, so a
+    batch that arrives late with older data changes nothing after that time. Its
+    versions are its row in the store and every update applied to it; for equal
+    times the highest batch counts. Each id keeps one version per month before
+    they are ordered, however often it was updated.
+    """
+    sync = validated_sync(spark, root, "month_end_positions", now, validated=validated, fields=["status", "updated_at"])
+    stored = sync.store.filter("is_open").select(
+        "id", "updated_at", F.lit(None).cast("long").alias("batch_id"), "status", "value")
+    updates = sync.resolved.filter(F.col("target") == "open").select(*stored.columns)
+    start, end = F.to_date(F.lit(f"{first}-01")), F.to_date(F.lit(f"{last}-01"))
+    month = F.greatest(F.trunc("updated_at", "month"), start)
+    versions = stored.union(updates).withColumn("month", month).filter(F.col("month") <= end)
+    latest = versions.groupBy("id", "month").agg(
+        F.max(F.struct("updated_at", "batch_id", "status", "value")).alias("v"))
+    following = F.lead("month").over(Window.partitionBy("id").orderBy("month"))
+    until = F.coalesce(F.add_months(following, -1), end)
+    standing = latest.withColumn("until", until).select(
+        F.explode(F.expr("sequence(month, until, interval 1 month)")).alias("month"), "v.status", "v.value")
+    return standing.groupBy("month", "status").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.coalesce("value", F.lit(0))).cast("decimal(20,2)").alias("total_value"),
+    )
+
+
 @job
 def store_changes(spark: SparkSession, root: str, now=None, validated: str | None = None) -> DataFrame:
     """Before and after values of every record the sync changed."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from syncwright.operators import catalog as C
 from syncwright.operators import lenient as L
+from syncwright.operators.update import FIELDS
 from syncwright.plans.lenient import LenientSync
 from syncwright.plans.payload_jobs import PayloadSync
 from syncwright.session import job, resolve_now, run_dir
@@ -83,6 +84,27 @@ def gated_feed_sync(spark: SparkSession, root: str, now=None,
     )
 
 
+@job
+def compact_database_updates(spark: SparkSession, root: str, now=None,
+                             contract: C.Contract = C.RECORD_CONTRACT, out_dir: str | None = None) -> DataFrame:
+    """One set of updates per target database in place of one per feed batch.
+
+    Batches are judged on their own first: those of unfit databases and those that
+    fail at staging bring nothing. Of what is left, each database gets the record
+    that its latest batch holds for an id, so applying the set once leaves the open
+    records as applying the batches in turn does. Written to ``{out_dir}/updates`` in
+    a folder per database, to be read and sent alone.
+    """
+    out = out_dir or run_dir(spark, "compact_database_updates")
+    gate, feed = _gate(spark, root, read_feed(spark, root), "feed_targets", contract, out)
+    sync = LenientSync(feed, read_store(spark, root), resolve_now(spark, now)).materialized(spark, out)
+    latest = F.max(F.struct("batch_id", *FIELDS)).alias("latest")
+    updates = sync.staged.join(gate.select("batch_id", "db"), "batch_id").groupBy("db", "id").agg(latest) \
+        .select("db", F.col("id").cast("int").alias("id"), "latest.*")
+    path = write_table(updates.hint("rebalance", "db"), f"{out}/updates", partition_by=("db",))
+    return read_back(spark, path, updates).select(*updates.columns)
+
+
 @job
 def gated_payload_sync(spark: SparkSession, root: str, now=None,
                        contract: C.Contract = C.RECORD_CONTRACT) -> DataFrame:

@@ -246,6 +246,17 @@ FROM resolved WHERE target = 'open' AND updated_at < stored_updated_at""",
 SELECT id, row_number() OVER (PARTITION BY id ORDER BY batch_id) AS version, batch_id, pos,
        name, value, status, updated_at
 FROM resolved WHERE target = 'open'""",
+    "month_end_positions": """
+SELECT month, status, count(*) AS records, CAST(sum(coalesce(value, 0)) AS DECIMAL(20,2)) AS total_value
+FROM (
+  SELECT DISTINCT ON (month, id) month, id, status, value
+  FROM (SELECT id, updated_at, NULL AS batch_id, status, value FROM record_store WHERE is_open
+        UNION ALL
+        SELECT id, updated_at, batch_id, status, value FROM resolved WHERE target = 'open') v
+  JOIN (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS DATE) AS month) m
+    ON v.updated_at < m.month + INTERVAL 1 MONTH
+  ORDER BY month, id, updated_at DESC, batch_id DESC NULLS LAST)
+GROUP BY month, status""",
     "store_changes": """
 SELECT o.id, o.name AS old_name, n.name AS new_name, o.value AS old_value, n.value AS new_value,
        o.status AS old_status, n.status AS new_status,

@@ -89,6 +89,18 @@ def test_report_from_an_earlier_sync(spark, root, validated, name):
     assert rows_of_spark(job(spark, root, validated=validated)) == rows_of_spark(job(spark, root))
 
 
+def test_records_stand_as_their_latest_version_by_time(spark, root):
+    """Id 1 is stored on 10 January; its update of 5 January is older, that of June
+    counts from June on. Id 3 changes in June as well."""
+    got = {(str(r.month)[:7], r.status): (r.records, r.total_value) for r in feed_jobs.month_end_positions(
+        spark, root, now=NOW, first="2023-12", last="2024-07").collect()}
+    before = {(f"2024-0{m}", "A"): (2, Decimal(4)) for m in range(1, 6)}
+    after = {(f"2024-0{m}", s): (1, v) for m in (6, 7) for s, v in (("Unknown", Decimal(7)), ("s", Decimal(2)))}
+    assert got == before | after
+    early = feed_jobs.month_end_positions(spark, root, now=NOW, first="2024-08", last="2024-08").collect()
+    assert sorted(r.status for r in early) == ["Unknown", "s"]
+
+
 def test_only_faulty_batches_are_quarantined(spark, root, tmp_path):
     conflict = spark.createDataFrame([(5, 0, "1", "a", "1", "s", None), (5, 0, "1", "A", "1", "s", None)], FEED_SCHEMA)
     rows = spark.read.parquet(f"{root}/feed_rows.parquet").union(conflict)

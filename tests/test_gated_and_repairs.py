@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import builders as B
 from compare import rows_of_spark
 from syncwright.operators.catalog import Contract
+from syncwright.operators.update import apply_updates
 from syncwright.plans import feed_jobs, gated_jobs, repair_jobs
 from syncwright.plans.lenient import LenientSync
 from syncwright.sources.tables import CATALOG_SCHEMAS, TARGET_SCHEMA
@@ -103,3 +104,25 @@ def test_revert_equals_a_sync_without_the_batch(spark, data_dir):
     changed = restored.drop("restored_from")
     assert changed.count() > 0
     assert rows_of_spark(without.join(changed, "id", "left_semi").select(changed.columns)) == rows_of_spark(changed)
+
+
+def test_compacted_updates_equal_batch_by_batch(spark, root, tmp_path):
+    """Two databases take turns; a blocked and a failed batch come last."""
+    rows = {1: [("1", "a", "1", "New", None), ("2", "b", "2", None, None)], 2: [("1", "other", "9", "New", None)],
+            3: [("1", "c", "3", "New", None), ("9", "absent", "5", "New", None), ("9", "twice", "5", "New", None)],
+            4: [("1", "blocked", "1", "New", None)], 5: [("2", "failed", "1e9", "New", None)]}
+    feed = spark.createDataFrame([], B.FEED_SCHEMA)
+    for batch_id, records in rows.items():
+        feed = feed.union(B.feed(spark, records, batch_id))
+    catalog = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in CATALOG_SCHEMAS}
+    also = {name: df.union(df.filter("db = 'good'").withColumn("db", F.lit("Good"))) for name, df in catalog.items()}
+    targets = spark.createDataFrame([(1, "good"), (2, "Good"), (3, "good"), (4, "nowhere"), (5, "good")], TARGET_SCHEMA)
+    store = spark.read.parquet(f"{root}/record_store.parquet")
+    tables = B.write_tables(tmp_path, feed_rows=feed, feed_targets=targets, record_store=store, **also)
+    found = gated_jobs.compact_database_updates(spark, tables, now=B.NOW, out_dir=str(tmp_path / "run"))
+    assert sorted((r.db, r.id, r.batch_id, r.name, float(r.value), r.status) for r in found.collect()) == [
+        ("Good", 1, 2, "other", 9.0, "New"), ("good", 1, 3, "c", 3.0, "New"), ("good", 2, 1, "b", 2.0, "Unknown"),
+        ("good", 9, 3, "absent", 5.0, "New")]
+    once = apply_updates(store, found.filter("db = 'good'"))
+    assert rows_of_spark(once) == rows_of_spark(LenientSync(feed.filter("batch_id in (1, 3)"), store, B.NOW).new_store)
+    assert spark.read.parquet(str(tmp_path / "run" / "updates" / "db=Good")).count() == 1
