@@ -4,6 +4,7 @@ from syncwright.functions.numbers import (
     cents,
     decimal_prefix,
     integer_prefix,
+    is_js_number,
     js_number,
     valid_record_id,
 )
@@ -23,6 +24,7 @@ __all__ = [
     "decimal_prefix",
     "integer_prefix",
     "is_iso_datetime",
+    "is_js_number",
     "iso_to_utc",
     "js_number",
     "trim_ws",

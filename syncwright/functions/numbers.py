@@ -47,6 +47,11 @@ def _radix_value(text: Column) -> Column:
     )
 
 
+def is_js_number(text: Column) -> Column:
+    """Whether the text is a JavaScript number literal; null for null."""
+    return text.rlike(DECIMAL_LITERAL) | text.rlike(RADIX_LITERAL)
+
+
 def js_number(text: Column) -> Column:
     """``Number(text) || 0``: the text as a JavaScript number literal, else 0.
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from syncwright.functions import (
     blank_to,
     cents,
+    is_js_number,
     js_number,
     trim_ws,
     updated_at_or_now,
@@ -63,13 +64,19 @@ def distinct_rows(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["batch_id", "pos"])
 
 
-def normalize(feed: DataFrame, now: _dt.datetime) -> DataFrame:
+def normalize(feed: DataFrame, now: _dt.datetime, defaulted: bool = False) -> DataFrame:
     """Normalised fields plus the columns the validators need.
 
     Output: the :data:`NORMALIZED_COLUMNS` and ``long_name``,
     ``long_status``, ``value_cents`` and ``time_ok``. Each step is its own
     projection, so trimmed text and parsed numbers are computed once per row.
+    With ``defaulted``, ``value_defaulted`` and ``status_defaulted`` tell whether
+    the record had no readable value or status of its own.
     """
+    flags = {
+        "value_defaulted": ~F.coalesce(is_js_number(F.col("__value")), F.lit(False)),
+        "status_defaulted": F.coalesce(F.col("__status") == "", F.lit(True)),
+    } if defaulted else {}
     trimmed = distinct_rows(feed).select(
         "batch_id",
         "pos",
@@ -90,6 +97,7 @@ def normalize(feed: DataFrame, now: _dt.datetime) -> DataFrame:
         blank_to(F.col("__status"), "Unknown").alias("status"),
         updated_at_or_now(F.col("last_modified"), now).alias("updated_at"),
         "last_modified",
+        *[flag.alias(name) for name, flag in flags.items()],
     )
     return parsed.select(
         *NORMALIZED_COLUMNS,
@@ -101,6 +109,7 @@ def normalize(feed: DataFrame, now: _dt.datetime) -> DataFrame:
             | (F.col("last_modified") == "")
             | F.col("updated_at").isNotNull()
         ).alias("time_ok"),
+        *flags,
     )
 
 
@@ -252,7 +261,8 @@ def applicable(classified: DataFrame, failures: DataFrame) -> DataFrame:
     that ``classified`` lacks are left out.
     """
     rows = classified.filter("accepted").join(failures.select("batch_id"), "batch_id", "left_anti")
-    fields = {"name": "name", "value": "value_cents", "status": "status", "updated_at": "updated_at"}
+    fields = {"name": "name", "value": "value_cents", "status": "status", "updated_at": "updated_at",
+              "value_defaulted": "value_defaulted", "status_defaulted": "status_defaulted"}
     return rows.select(
         "batch_id", "pos", "id", "seq",
         *[F.col(column).alias(name) for name, column in fields.items() if column in rows.columns],

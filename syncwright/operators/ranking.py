@@ -74,6 +74,30 @@ def carried(
     )
 
 
+def latest_before(rows: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bucket: Column,
+                  value: Column, out_col: str, *, levels: int = ID_LEVELS) -> DataFrame:
+    """Add ``out_col``: the greatest ``value`` among the rows of the same group that
+    come before each one by ``order_cols``; null where there is none.
+
+    A ``value`` that begins with the order columns gives the latest row before,
+    and one that is null for some rows passes over them. ``bucket`` is a whole
+    number that never falls in that order; no task holds more than one bucket of a
+    group. Group columns must not be null.
+    """
+    group = list(group_cols)
+    placed = rows.withColumn("bucket", bucket).withColumn("__value", value)
+    earlier = carried(
+        placed.groupBy(*group, "bucket").agg(F.max("__value").alias("__value")),
+        group, "__value", "__earlier", combine=F.max, merge=F.greatest, levels=levels,
+    ).drop("__value")
+    inside = Window.partitionBy(*group, "bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.join(earlier, [*group, "bucket"])
+        .withColumn(out_col, F.greatest(F.max("__value").over(inside), F.col("__earlier")))
+        .drop("bucket", "__value", "__earlier")
+    )
+
+
 def bucket_offsets(
     df: DataFrame,
     group_cols: Sequence[str],

@@ -1,8 +1,9 @@
-"""Repairs of a synced feed: retry batches that failed, undo one that was wrong."""
+"""Repairs of a synced feed: retry batches that failed, undo one that was wrong, bring
+back fields that defaults replaced."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.operators import lenient as L
@@ -78,3 +79,35 @@ def revert_feed_batch(spark: SparkSession, root: str, now=None, bad: int | None
     write_snapshot(apply_updates(sync.new_store, restored), f"{out}/store",
                    inputs=(table_path(root, "record_store"),))
     return restored
+
+
+@job
+def restore_defaulted_fields(spark: SparkSession, root: str, now=None, out_dir: str | None = None) -> DataFrame:
+    """Bring back values and statuses that the sync replaced by 0 and ``Unknown``.
+
+    The sync stores these defaults when a record has no readable value or status,
+    although an earlier one had. Per open record whose last update did so: that
+    update's batch, and the value and status that were last really sent, each with
+    the batch it came in (null: none since the sync began, so the stored one stays).
+    Writes the repaired store to ``{out_dir}/store``.
+    """
+    sync, out = lenient_sync(spark, root, now), out_dir or run_dir(spark, "restore_defaulted_fields")
+    rows = L.field_rule_flags(L.normalize(sync.feed, sync.now, defaulted=True))
+    sync = LenientSync(sync.feed, sync.store, sync.now, normalized_table=rows).materialized(spark, out)
+
+    def sent(field: str) -> Column:
+        return F.max(F.when(~F.col(f"{field}_defaulted"), F.struct("batch_id", field))).alias(f"sent_{field}")
+
+    def restored(field: str) -> Column:
+        last = F.col(f"sent_{field}")
+        return F.when(last.isNull(), F.col(field)).otherwise(last[field]).alias(field)
+
+    taken = F.max(F.struct("batch_id", "name", "updated_at", "value_defaulted", "status_defaulted")).alias("taken")
+    updates = sync.resolved.filter(F.col("target") == "open").groupBy("id").agg(taken, sent("value"), sent("status"))
+    repaired = sync.store.drop("name", "updated_at").join(updates, "id").select(
+        "id", "taken.*", restored("value"), F.col("sent_value.batch_id").alias("value_from"),
+        restored("status"), F.col("sent_status.batch_id").alias("status_from"))
+    repaired = read_back(spark, write_table(repaired, f"{out}/repaired"), repaired)
+    write_snapshot(apply_updates(sync.store, repaired), f"{out}/store", inputs=(table_path(root, "record_store"),))
+    return repaired.filter("value_defaulted or status_defaulted").select(
+        "id", "batch_id", "value", "value_from", "status", "status_from")
