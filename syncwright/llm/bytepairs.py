@@ -5,6 +5,10 @@ step each word's neighbouring tokens join the merge table, and the word's
 leftmost pair of the lowest rank becomes one token, until no word has such a
 pair. Decoding joins ids with the vocabulary and aggregates their bytes in
 order. Words are encoded once per worker, not once per occurrence.
+
+Very long words, such as base64 text, are cut where two bytes meet that no token holds
+side by side, as nothing is ever merged there. What stays long, such as a ruled line,
+contracts all places of its lowest rank in one step.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ from pyspark.sql import DataFrame
 KNOWN_PARTS = 500_000
 #: Bytes of text encoded at a time; a longer text is taken alone.
 SLICE_BYTES = 4 << 20
-#: Bytes of a short word.
-SHORT = 64
+#: Most bytes of a short word, and of one that contracts one place in each step.
+SHORT, SINGLE = 64, 1024
 #: Stands for the follower of a word's last token.
 NO_TOKEN = (1 << 20) - 1
 
@@ -54,6 +58,49 @@ FROM tokens JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USIN
 GROUP BY word ORDER BY word
 """
 
+# One place after the other, from the left, is what the rule asks for. Contracting them
+# together is the same until a new token and its neighbour form a pair of lower rank,
+# which would be next: places after the first of that kind ("early") wait. Places
+# that follow each other overlap, so every second one of such a run is taken.
+CONTRACT_LONG = """
+WITH RECURSIVE tokens(word, place, id, step) USING KEY (word, place) AS (
+    SELECT word, place, pair >> 20, 0 FROM bytes
+    UNION ALL
+    (WITH pairs AS MATERIALIZED (
+        SELECT word, place, id, step, lag(id) OVER along AS before, lead(id) OVER along AS next,
+            lead(id, 2) OVER along AS after
+        FROM tokens WINDOW along AS (PARTITION BY word ORDER BY place)),
+    ranked AS MATERIALIZED (
+        SELECT word, place, before, after, made
+        FROM pairs JOIN merges ON pair = (id << 20) + next
+        QUALIFY made = min(made) OVER (PARTITION BY word)),
+    runs AS (
+        SELECT *, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run FROM ranked),
+    apart AS (
+        SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY place) % 2 = 1),
+    beside AS MATERIALIZED (
+        SELECT word, place, after, made, CASE WHEN lag(place) OVER (PARTITION BY word ORDER BY place) = place - 2
+            THEN made ELSE before END AS before
+        FROM apart),
+    early AS MATERIALIZED (
+        SELECT word, min(place) AS place FROM (
+            SELECT word, place, beside.made AS made, (before << 20) + beside.made AS pair FROM beside
+            UNION ALL SELECT word, place, beside.made, (beside.made << 20) + after FROM beside) formed
+        JOIN merges USING (pair) WHERE merges.made < formed.made GROUP BY word),
+    chosen AS MATERIALIZED (
+        SELECT beside.word, beside.place, made FROM beside LEFT JOIN early USING (word)
+        WHERE early.place IS NULL OR beside.place <= early.place)
+    SELECT pairs.word, row_number() OVER (PARTITION BY pairs.word ORDER BY pairs.place) - 1,
+        coalesce(first.made, id), step + 1
+    FROM pairs LEFT JOIN chosen first ON pairs.word = first.word AND pairs.place = first.place
+        LEFT JOIN chosen second ON pairs.word = second.word AND pairs.place = second.place + 1
+    WHERE second.word IS NULL AND pairs.word IN (SELECT word FROM chosen))
+)
+SELECT word, list(id ORDER BY place) AS ids
+FROM tokens JOIN (SELECT word, max(step) AS step FROM tokens GROUP BY word) USING (word, step)
+GROUP BY word ORDER BY word
+"""
+
 DECODE = """
 SELECT text, string_agg(piece, '' ORDER BY position) AS content
 FROM ids JOIN vocabulary USING (id) GROUP BY text ORDER BY text
@@ -66,6 +113,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _byte_pairs_of(text: bytes) -> np.ndarray:
+    """Each byte with the next one, as a number."""
+    values = np.frombuffer(text, np.uint8).astype(np.int64)
+    return (values[:-1] << 8) + values[1:]
+
+
 class BytePairs:
     """Encoder and decoder for one vocabulary and split pattern."""
 
@@ -78,6 +131,9 @@ class BytePairs:
         merges = [((self.ranks[t[:i]] << 20) + self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self._table("merges", dict(zip(("pair", "made"), np.array(merges, np.int64).T)))
+        self.neighbours = np.zeros(1 << 16, bool)  # pairs of bytes that some token holds
+        for token in self.ranks:
+            self.neighbours[_byte_pairs_of(token)] = True
         self._table("vocabulary", {"id": list(self.ranks.values()), "piece": [t.hex() for t in self.ranks]})
 
     def _table(self, name: str, columns: dict) -> None:
@@ -100,22 +156,40 @@ class BytePairs:
             "place": np.arange(len(ids)) - np.repeat(ends - sizes, sizes),
             "pair": (ids << 20) + followers})
         keys = "USING KEY (word, place)" if sizes.max() > SHORT else ""
-        ids = self.db.sql(CONTRACT.format(keys=keys)).to_arrow_table()["ids"].combine_chunks()
+        query = CONTRACT_LONG if sizes.max() > SINGLE else CONTRACT.format(keys=keys)
+        ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
         flat, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
         return [flat[a:b].tobytes() for a, b in itertools.pairwise(ends)]
 
+    def merged_long(self, word: bytes) -> bytes:
+        """Packed ids of a very long word, by way of its independent pieces."""
+        cuts = [0, *(np.flatnonzero(~self.neighbours[_byte_pairs_of(word)]) + 1).tolist(), len(word)]
+        pieces = [word[a:b] for a, b in itertools.pairwise(cuts)]
+        return b"".join(map(self._by_length(set(pieces)).__getitem__, pieces))
+
+    def _by_length(self, pieces: set[bytes]) -> dict[bytes, bytes]:
+        """Packed ids of each piece; pieces of like length share a query."""
+        groups = [[], [], []]
+        for piece in pieces:
+            groups[(len(piece) > SHORT) + (len(piece) > SINGLE)].append(piece)
+        short, long, longest = groups
+        found = {}
+        for some in [longest, long, *(short[at:at + 25_000] for at in range(0, len(short), 25_000))]:
+            found.update(zip(some, self.merged(some)))
+        return found
+
     def learn(self, parts: set[str]) -> None:
         """Encode parts of texts: those that are tokens directly, others by merges."""
-        unknown = []
+        unknown = {}
         for part in parts:
-            if (rank := self.ranks.get(part.encode())) is None:
-                unknown.append(part)
-            else:
+            encoded = part.encode()
+            if (rank := self.ranks.get(encoded)) is not None:
                 self.parts[part] = rank.to_bytes(4, "little")
-        short = [part for part in unknown if len(part.encode()) <= SHORT]
-        long = [part for part in unknown if len(part.encode()) > SHORT]
-        for some in [long, *(short[at:at + 25_000] for at in range(0, len(short), 25_000))]:
-            self.parts.update(zip(some, self.merged([part.encode() for part in some])))
+            elif len(encoded) > SINGLE:
+                self.parts[part] = self.merged_long(encoded)
+            else:
+                unknown[encoded] = part
+        self.parts.update((unknown[encoded], ids) for encoded, ids in self._by_length(set(unknown)).items())
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Packed ids (little-endian unsigned 32-bit) of each text."""

@@ -6,9 +6,9 @@ cell of its nearest pivot; every vector that may lie within the range of
 another cell's members is copied there, which is the case when its angle to
 that cell's pivot exceeds the angle to its own by at most twice the range.
 
-A cell's own members are split into slices of a bounded size, and the cell's
-vectors stream past each slice, so neither a cell nor a group of near copies
-has to fit into a task. Equal vectors are compared once.
+A cell's own members are split into slices of bounded bytes, and the vectors that
+may reach the cell stream past each slice in parts of a bounded number, so neither a
+cell nor a group of near copies has to fit into a task. Equal vectors are compared once.
 """
 
 from __future__ import annotations
@@ -25,8 +25,11 @@ from pyspark.sql.types import ArrayType, FloatType
 from syncwright.llm.components import connected_components, smallest_reachable
 from syncwright.session import run_dir
 
-#: Members of a cell that one task compares with all of the cell's vectors.
-SLICE = 4096
+#: Bytes of a cell's members that one task holds, in double precision, and how many
+#: vectors pass by them for each one held.
+SLICE, PASSING = 16 << 20, 4
+#: Pairs compared at a time.
+PAIRS = 1 << 22
 #: Vectors for which a pivot is added, and most pivots.
 CELL, MOST_PIVOTS = 20_000, 2_048
 #: Single precision settles a cosine this far from the limit.
@@ -52,6 +55,12 @@ def _linked(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndar
     return i[keep], j[keep]
 
 
+def _copied(first: np.ndarray, step: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """``first, first + step, ...``, as many as ``copies`` says, for each row."""
+    return np.repeat(first, copies) + np.repeat(step, copies) * (
+        np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies))
+
+
 def near_vectors(table: DataFrame, *, cosine: float = 0.9, id_column: str = "vec_id",
                  vector_column: str = "embedding") -> DataFrame:
     """Link all vectors whose cosine is at least ``cosine``.
@@ -60,7 +69,7 @@ def near_vectors(table: DataFrame, *, cosine: float = 0.9, id_column: str = "vec
     ``component_id`` (smallest id reachable by links, itself included) and
     ``kept`` (whether it is that id), a row for each row. Vectors that are
     null, empty, zero or hold null or non-finite components link with nothing,
-    and vectors of different lengths don't link. Ids should be unique.
+    rows without an id too; vectors of different lengths don't link. Ids should be unique.
     """
     spark = table.sparkSession
     folder = run_dir(spark, "near_vectors")
@@ -86,7 +95,8 @@ def near_vectors(table: DataFrame, *, cosine: float = 0.9, id_column: str = "vec
                 names=["id", "vector", "same"])
 
     rows = stored(table.select(table[id_column].cast("bigint"), vector_column)
-                  .mapInArrow(usable, "id bigint, vector binary, same binary"), "vectors")
+                  .mapInArrow(usable, "id bigint, vector binary, same binary")
+                  .withColumn("same", F.expr("if(id is null, null, same)")), "vectors")
     classes = stored(rows.where("same is not null").groupBy("same").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "classes")
 
@@ -109,7 +119,7 @@ def near_vectors(table: DataFrame, *, cosine: float = 0.9, id_column: str = "vec
     return rows.join(judged, "same", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("component", "id") == F.col("id")).alias("kept"))
+        F.coalesce("component", "id").eqNullSafe(F.col("id")).alias("kept"))
 
 
 def _compared(classes: DataFrame, cosine: float, dtype: str) -> DataFrame:
@@ -125,30 +135,34 @@ def _compared(classes: DataFrame, cosine: float, dtype: str) -> DataFrame:
 
     def home(batches):
         for batch in batches:
-            nearest = angles(_units(batch.column(0).to_pylist(), dtype)).argmin(axis=1)
-            cells, sizes = np.unique(nearest, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"cell": cells, "size": sizes})
-
-    sizes = dict(classes.select("vector").mapInArrow(home, "cell bigint, size bigint")
-                 .groupBy("cell").agg(F.sum("size")).collect())  # a row per pivot at most
-    slices = np.array([-(-sizes.get(c, 0) // SLICE) for c in range(len(pivots))])
-    first_task = np.concatenate([[0], np.cumsum(slices)])
+            angle = angles(_units(batch.column(0).to_pylist(), dtype))
+            yield pa.RecordBatch.from_pydict({
+                "cell": np.arange(len(pivots)), "own": np.bincount(angle.argmin(axis=1), minlength=len(pivots)),
+                "near": (angle - angle.min(axis=1, keepdims=True) <= reach).sum(axis=0)})
+
+    sizes = classes.select("vector").mapInArrow(home, "cell bigint, own bigint, near bigint") \
+        .groupBy("cell").agg(F.sum("own"), F.sum("near")).orderBy("cell").collect()  # a row per pivot
+    _, own, near = np.array(sizes).T
+    held = max(1, SLICE // (8 * pivots.shape[1]))
+    slices, parts = -(-own // held), -(-near // (PASSING * held))
+    first_task = np.concatenate([[0], np.cumsum(slices * parts)])
 
     def deal(batches):
-        """Each vector to its own slice (member), and to all slices of the cells it may reach."""
+        """Each vector to all parts of its own slice (member), and to one part of all
+        slices of the cells it may reach."""
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]
-                ids = part.column(0).to_numpy()
+                mixed = part.column(0).to_numpy().view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                high, low = (mixed >> np.uint64(40)).astype(np.int64), (mixed >> np.uint64(16)).astype(np.int64) & 0xFFFFFF
                 angle = angles(_units(part.column(2).to_pylist(), dtype))
                 own = angle.argmin(axis=1)
                 row, cell = np.nonzero(angle - angle.min(axis=1, keepdims=True) <= reach)
-                copies = slices[cell]
-                task = np.repeat(first_task[cell] - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-                member = first_task[own] + ids % slices[own]
-                row = np.concatenate([np.arange(len(part)), np.repeat(row, copies)])
+                member = _copied(first_task[own] + high % slices[own] * parts[own], np.ones_like(own), parts[own])
+                task = _copied(first_task[cell] + low[row] % parts[cell], parts[cell], slices[cell])
+                row = np.concatenate([np.repeat(np.arange(len(part)), parts[own]), np.repeat(row, slices[cell])])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([member, task])), pa.array(np.arange(len(row)) >= len(part)),
+                    [pa.array(np.concatenate([member, task])), pa.array(np.arange(len(row)) >= len(member)),
                      *(c.take(pa.array(row)) for c in part.columns)],
                     names=["task", "passing", "id", "copies", "vector"])
 
@@ -178,8 +192,9 @@ def _compared(classes: DataFrame, cosine: float, dtype: str) -> DataFrame:
                     ids, units = own.column(2).to_numpy(), _units(own.column(4).to_pylist(), dtype)
                     totals = np.zeros(len(ids), np.int64)
                 others, copies = part.column(2).to_numpy(), part.column(3).to_numpy()
-                for at in range(0, len(part), 1000):
-                    i, j = _linked(_units(part.column(4)[at:at + 1000].to_pylist(), dtype), units, cosine)
+                block = max(1, PAIRS // len(units))
+                for at in range(0, len(part), block):
+                    i, j = _linked(_units(part.column(4)[at:at + block].to_pylist(), dtype), units, cosine)
                     i += at
                     different = others[i] != ids[j]
                     i, j = i[different], j[different]

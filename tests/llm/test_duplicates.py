@@ -75,7 +75,8 @@ def test_near_documents_of_an_empty_table(docs):
 
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "CELL", 100)
-    monkeypatch.setattr(vectors, "SLICE", 40)
+    monkeypatch.setattr(vectors, "SLICE", 40 * 8 * 8)
+    monkeypatch.setattr(vectors, "PASSING", 2)
     random = np.random.default_rng(7)
     centers = random.normal(size=(30, 8))
     table = [(i, (centers[i % 30] + random.normal(scale=0.25, size=8)).tolist()) for i in range(400)]
@@ -90,6 +91,9 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in vectors.near_vectors(frame).collect()}
     assert got == {i: (degree[i], group[i], group[i] == i) for i, _ in table}
     assert vectors.near_vectors(frame.where("false")).count() == 0
+    nameless = frame.where("vec_id in (1, 400)").selectExpr("nullif(vec_id, 400) as vec_id", "embedding")
+    nameless = nameless.union(nameless.where("vec_id is null"))
+    assert sorted(vectors.near_vectors(nameless).collect(), key=str) == [(1, 0, 1, True), *[(None, 0, None, True)] * 2]
 
 
 def test_pipeline_tells_documents_with_one_id_apart(spark):

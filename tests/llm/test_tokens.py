@@ -101,3 +101,20 @@ def test_long_words_take_the_same_merges(tokenizers):
     texts = ["the" * 100, "abé" * 40 + " short", "=" * 500, "x" * bytepairs.SHORT, "x" * (bytepairs.SHORT + 1)]
     assert pairs.encode(texts) == [packed(library.encode_ordinary(t)) for t in texts]
     assert pairs.decode(pairs.encode(texts)) == [t.encode() for t in texts]
+
+
+def test_very_long_words_take_the_same_merges(tokenizers, monkeypatch):
+    """Made-up words: random letters, runs, and words whose merges form pairs of
+    lower rank. A million letters without a break must not take long."""
+    path = f"{tokenizers}/byte_bpe_50k.tiktoken"
+    pairs = bytepairs.BytePairs(path, r"\S+")
+    library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=pairs.ranks, special_tokens={})
+    random = np.random.default_rng(3)
+    words = ["".join(random.choice(list(letters), size)) for letters in ("ab", "aeinst", "the", "=-_", "0123456789", "éaü中")
+             for size in (1_100, 3_000)] + ["a" * 5_001, "-=" * 4_000, "".join(random.choice(list("etaoinshrdlu"), 50_000))]
+    assert pairs.encode(words) == [packed(library.encode_ordinary(w)) for w in words]
+    million = "".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 1_000_000))
+    assert pairs.decode(pairs.encode([million])) == [million.encode()]
+    monkeypatch.setattr(bytepairs, "SINGLE", 1)  # all words by steps that contract several places
+    short = ["".join(random.choice(list("aeinst"), size)) for size in random.integers(2, 40, 300)]
+    assert pairs.merged([w.encode() for w in short]) == [packed(library.encode_ordinary(w)) for w in short]
