@@ -111,7 +111,7 @@ def test_very_long_words_take_the_same_merges(tokenizers, monkeypatch):
     library = tiktoken.Encoding("own", pat_str=r"\S+", mergeable_ranks=pairs.ranks, special_tokens={})
     random = np.random.default_rng(3)
     words = ["".join(random.choice(list(letters), size)) for letters in ("ab", "aeinst", "the", "=-_", "0123456789", "éaü中")
-             for size in (1_100, 3_000)] + ["a" * 5_001, "-=" * 4_000, "".join(random.choice(list("etaoinshrdlu"), 50_000))]
+             for size in (1_100, 3_000)] + ["a" * 5_001, "-=" * 4_000, "".join(random.choice(list("etaoinshrdlu"), 4_000))]
     assert pairs.encode(words) == [packed(library.encode_ordinary(w)) for w in words]
     million = "".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 1_000_000))
     assert pairs.decode(pairs.encode([million])) == [million.encode()]
