@@ -36,6 +36,9 @@ TERM_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() el
 QUERY_CHARS = 1 << 24
 #: Documents that the first visits of a block cover; later visits double.
 FIRST_VISIT = 256
+#: Spark reads a row group of arrays at once, and Parquet writers look at the size of
+#: one only after 100 rows. Blocks are large rows, so few may share a group.
+FEW_BLOCKS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 BLOCKS = """ids array<bigint>, strata array<bigint>, starts array<int>,
     terms array<string>, ends array<int>, places array<int>, counts array<int>"""
 FOUND = "item bigint, doc_id bigint, score bigint"
@@ -106,7 +109,7 @@ def index_documents(docs: DataFrame, *, id_column: str = "doc_id", text_column:
                 names=["ids", "strata", "starts", "terms", "ends", "places", "counts"])
 
     path = f"{run_dir(docs.sparkSession, 'search_index')}/blocks"
-    docs.mapInArrow(build, BLOCKS).write.parquet(path)
+    docs.mapInArrow(build, BLOCKS).write.options(**FEW_BLOCKS).parquet(path)
     return Index(docs.sparkSession.read.parquet(path), n_docs, n_terms)
 
 

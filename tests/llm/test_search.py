@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from syncwright.llm import search
@@ -55,3 +56,18 @@ def test_search_of_empty_tables(spark, docs):
     assert search.search(search.index_documents(docs.where("false")), items).count() == 0
     assert search.search(search.index_documents(docs), items.where("false")).count() == 0
     assert search.search(search.index_documents(docs), items).count() > 0
+
+
+def test_blocks_are_stored_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setitem(search.FEW_BLOCKS, "parquet.block.size", 1 << 20)
+    # Made-up documents of 30,000 different words each, one block for each document.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    try:
+        docs = spark.range(48).coalesce(1).selectExpr(
+            "id as doc_id", "concat_ws(' ', transform(sequence(1, 30000), i -> concat('term', id * 30000 + i))) as text")
+        files = [f.removeprefix("file:") for f in search.index_documents(docs).blocks.inputFiles()]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    groups = [m.row_group(i) for m in map(pq.read_metadata, files) for i in range(m.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 48
+    assert max(g.num_rows for g in groups) < 48
