@@ -25,16 +25,20 @@ def retry_failed_batches(spark: SparkSession, root: str, now=None) -> DataFrame:
     fetched, dropped, rejected, updated and skipped. Writes the new store.
     """
     out = run_dir(spark, "retry_failed_batches")
-    first = lenient_sync(spark, root, now).materialized(spark, run_dir(spark, "retry_failed_batches"))
+    # Only the failed batches are read from the first verdict, so it isn't written.
+    first = lenient_sync(spark, root, now).materialized(
+        spark, f"{out}/first", validated=False, columns=[*L.UPDATE_COLUMNS, "id_text", "value"])
     failed = first.failures.select("batch_id")
     failed = read_back(spark, write_table(failed, f"{out}/failed"), failed)
     rule = L.staging_rule(F.col("long_status"), F.col("value_cents"), F.col("time_ok"))
-    dropped = first.normalized.filter(F.col("field_ok") & rule.isNotNull()).join(failed, "batch_id", "left_semi")
+    breaks = F.col("field_ok") & rule.isNotNull()
+    dropped = first.normalized.filter(breaks).join(failed, "batch_id", "left_semi")
     dropped = read_back(spark, write_table(dropped, f"{out}/quarantined"), dropped)
-    rest = first.normalized.join(dropped.select("batch_id", "pos"), ["batch_id", "pos"], "left_anti")
+    failed = failed.select(F.col("batch_id").alias("failed_batch"))
+    rest = first.normalized.join(failed, (F.col("batch_id") == F.col("failed_batch")) & breaks, "left_anti")
 
     retried = LenientSync(first.feed, first.store, first.now,
-                          normalized_table=rest.select(*first.normalized.columns))
+                          normalized_table=rest.drop("value"), normalized_written=True)
     paths = retried.run(spark, f"{out}/retried", store_path=table_path(root, "record_store"))
     summary = read_back(spark, paths["summary"], retried.summary)
     counts = dropped.groupBy("batch_id").agg(F.count(F.lit(1)).alias("dropped"))
