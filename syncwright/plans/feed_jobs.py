@@ -376,9 +376,9 @@ def id_update_history(spark: SparkSession, root: str, now=None,
     """
     out = run_dir(spark, "id_update_history")
     path = path or f"{out}/changes"
-    resolved = lenient_sync(spark, root, now).materialized(spark, out).resolved
+    resolved = lenient_sync(spark, root, now).materialized(spark, out, columns=L.UPDATE_COLUMNS).resolved
     updates = resolved.filter(F.col("target") == "open")
-    known = F.lit(0)
+    known, logged = F.lit(0), None
     if is_folder(spark, path):
         logged = spark.read.parquet(path)
         versions = logged.groupBy("id").agg(F.max("version").alias("known"))
@@ -395,9 +395,9 @@ def id_update_history(spark: SparkSession, root: str, now=None,
         "status",
         "updated_at",
     )
-    # Written apart first: a table can't be appended to while it is being read.
-    new = read_back(spark, write_table(log, f"{out}/new_changes"), log)
-    return read_back(spark, append_table(new, path), log)
+    if logged is not None:  # a table can't be appended to while it is being read
+        log = read_back(spark, write_table(log, f"{out}/new_changes"), log)
+    return read_back(spark, append_table(log, path), log)
 
 
 @job

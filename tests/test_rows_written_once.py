@@ -24,3 +24,9 @@ def test_a_retry_writes_one_verdict_and_keeps_quarantined_values(spark, data_dir
 def test_a_revert_writes_only_what_updates_take(spark, data_dir, folder):
     repair_jobs.revert_feed_batch(spark, f"{data_dir}/sf0.001")
     assert not {"id_text", "value"} & {*spark.read.parquet(f"{folder}/revert_feed_batch/normalized").columns}
+
+
+def test_a_new_change_log_is_written_once(spark, data_dir, folder):
+    feed_jobs.id_update_history(spark, f"{data_dir}/sf0.001")
+    assert os.path.isdir(f"{folder}/id_update_history/changes")
+    assert not os.path.exists(f"{folder}/id_update_history/new_changes")
