@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from syncwright.operators import lenient as L
 from syncwright.operators.update import apply_updates, winners
 from syncwright.plans.lenient import LenientSync
 from syncwright.plans.store_versions import first_version, is_version, range_width, starts_of
@@ -78,7 +79,8 @@ def sync_stream(spark: SparkSession, source: DataFrame, store: DataFrame, now: _
         rows = spark.read.schema(LANDED_SCHEMA).parquet(f"{out_dir}/landed") \
             .join(touched, ["batch_range", "batch_id"], "left_semi").select(*FEED_SCHEMA.fieldNames())
         version = f"{out_dir}/versions/epoch={epoch_id}/{uuid.uuid4().hex}"
-        fresh = LenientSync(rows, store, now).materialized(spark, f"{version}/work")
+        fresh = LenientSync(rows, store, now).materialized(
+            spark, f"{version}/work", columns=[*L.UPDATE_COLUMNS, "id_text"])
         base = _base(spark, store, out_dir)
         width = range_width(spark, base)
         previous = latest_outputs(spark, out_dir) if is_folder(spark, f"{out_dir}/versions_log") else None
