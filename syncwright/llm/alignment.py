@@ -19,7 +19,10 @@ import functools
 import hashlib
 import os
 import re
-from itertools import accumulate, chain, count
+from array import array
+from collections import defaultdict
+from collections.abc import Container
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +32,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from syncwright.llm.words import spaced_words
+from syncwright.llm.words import latin_letters, spaced_words
 from syncwright.session import run_dir
 
-#: Characters of the words that a worker keeps; each word takes some 500 bytes more.
-CACHED_CHARS = 3_000_000
+#: Characters of the words that a worker keeps; each word takes some 300 bytes more.
+CACHED_CHARS = 6_000_000
 #: A non-zero part of a bitmap: its plane, its place, and 32 documents. Plane 0
 #: tells who holds a pair; plane p adds 2^(p - 1) links to that one.
 PART = np.dtype([("plane", "u1"), ("place", "<u2"), ("bits", "<u4")])
@@ -43,76 +46,118 @@ BLOCKS = """block bigint,
 SCORED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
 
-class Word:
-    """How both tokenizers cut a stretch of text: the numbers of tokens of
-    either side, groups and links, the groups as text, and the linked pairs."""
-
-    __slots__ = ("sizes", "groups", "pairs")
-
-    def __init__(self, a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]):
-        pairs, groups = [], []
-        i = j = a_start = b_start = 0
-        while i < len(a):
-            pairs.append(a[i] << 32 | b[j])
-            ahead = a_ends[i] - b_ends[j]
-            i, j = i + (ahead <= 0), j + (ahead >= 0)
-            if not ahead:
-                if i - a_start == j - b_start == 1:
-                    groups.append(f"{a[a_start]}|{b[b_start]}")
-                else:
-                    groups.append(f"{','.join(map(str, a[a_start:i]))}|{','.join(map(str, b[b_start:j]))}")
-                a_start, b_start = i, j
-        self.sizes = len(a), len(b), len(groups), len(pairs)
-        self.groups, self.pairs = ";".join(groups), pairs
-
-
 class Aligner:
     """Aligns texts word by word and keeps the words that it has met.
 
-    ``None`` stands for text that the tokenizers don't give back alike.
+    A word has a number, by which ``sizes`` gives its tokens of either side,
+    groups and links, ``groups`` its groups as text, and ``pairs``, from ``first``
+    on, its linked pairs as ``a * width + b``. Text that the tokenizers don't give
+    back alike has none of them.
     """
 
     def __init__(self, byte_level: str, pieces: str):
-        self.known: dict[str, Word | None] = {}
-        self.chars = 0
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
+        self.merges = Tokenizer(self.a.model)  # for pre-tokens in the vocabulary's characters
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
-        byte_of = {c: b for b, c in _byte_characters().items()}
-        self.a_bytes = {i: bytes(byte_of[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()}
+        byte_of, vocab = {c: b for b, c in _byte_characters().items()}, self.a.get_vocab(with_added_tokens=False)
+        self.shows_all = byte_of.keys() <= vocab.keys()
+        self.characters = {b: c for b, c in _byte_characters().items() if b != ord("\n")}
+        self.a_bytes = [b""] * (max(vocab.values()) + 1)
+        for token, i in vocab.items():
+            self.a_bytes[i] = bytes(byte_of[c] for c in token)
         shown = map(self.b.id_to_piece, range(self.b.vocab_size()))
         self.b_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace("▁", " ").encode()
                         for p in shown]
-
-    def align(self, stretches: list[str]) -> list[Word | None]:
-        """The alignments of stretches that a space comes before."""
-        found, tokenize = [], self.a.model.tokenize
-        others = iter(self.a.encode_batch([" " + s for s in stretches if not _plain(s)], add_special_tokens=False))
-        for stretch, b in zip(stretches, self.b.encode(stretches, num_threads=1)):
-            # Splitting leaves ASCII letters as they are; the vocabulary shows their space as \u0120.
-            a = [t.id for t in tokenize("\u0120" + stretch)] if _plain(stretch) else next(others).ids
-            a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            alike = stretch and b"".join(a_bytes) == b"".join(b_bytes) == b" " + stretch.encode()
-            found.append(Word(a, b, [*accumulate(map(len, a_bytes))], [*accumulate(map(len, b_bytes))]) if alike else None)
-        return found
-
-    def texts(self, texts: list[str | None]) -> list[list[Word]]:
-        """Each text as its words' alignments, in order; none if it has no alignment."""
+        self.a_sizes, self.b_sizes = (np.array([*map(len, b)], np.int64) for b in (self.a_bytes, self.b_bytes))
+        self.width = len(self.b_bytes)
+        self.most = max(len(self.a_bytes), self.width)
+        self.ids = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
+        self.id_chars = np.array([*map(len, self.ids)], np.int64)
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.chars, self.groups = defaultdict(count().__next__), 0, []
+        self.sizes, self.first, self.pairs = np.empty((0, 4), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def texts(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all texts' words, in order, and how many each text has."""
         if self.chars > CACHED_CHARS:
-            self.known, self.chars = {}, 0
-        cut = [spaced_words(text) if text else ("", []) for text in texts]
-        new = list({word for first, rest in cut for word in (first, *rest)} - self.known.keys())
-        self.known.update(zip(new, self.align(new)))
-        self.chars += sum(map(len, new))
-        words = [[self.known[first], *map(self.known.__getitem__, rest)] for first, rest in cut]
+            self.forget()
+        word, n = self._look_up(texts, ())
+        odd = np.flatnonzero(self.sizes[word, 0] == 0)
+        if len(odd):  # the whole text decides
+            word, n = self._look_up(texts, {*np.searchsorted(n.cumsum(), odd, side="right").tolist()})
+        return word, n
+
+    def _look_up(self, texts: list[str | None], whole: Container[int]) -> tuple[np.ndarray, np.ndarray]:
+        word, n = array("q"), np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            if None in words[i]:  # the whole text decides
-                words[i] = [w for w in self.align([text or ""]) if w]
-        return words
-
-
-def _plain(stretch: str) -> bool:
-    return stretch.isascii() and stretch.isalpha()
+            words = [] if not text else [text] if i in whole else spaced_words(text)
+            word.extend(map(self.numbers.__getitem__, words))
+            n[i] = len(words)
+        word = np.array(word, np.int64)
+        if new := [*islice(self.numbers, len(self.groups), None)]:
+            self._align(new)
+        return word, n
+
+    def _align(self, words: list[str]) -> None:
+        """Keep the alignments of new words, each with a space before it."""
+        self.chars += sum(map(len, words))
+        spaced, b = [b" " + w.encode() for w in words], self.b.encode(words, num_threads=1)
+        plain, others, shown = [], [], []
+        for i, word in enumerate(words):
+            if b"".join(map(self.b_bytes.__getitem__, b[i])) != spaced[i]:
+                continue
+            if self.shows_all and latin_letters(word):
+                plain.append(i)
+                shown.append(word)
+            elif self.shows_all and word[-1] in ".," and latin_letters(word[:-1]):  # a mark after letters stands alone
+                plain.append(i)
+                shown.append(f"{word[:-1]}\n{word[-1]}")
+            else:
+                others.append(i)
+        # Splitting leaves letters as they are, so only the merges are left to do.
+        shown = "\n ".join(["", *shown]).encode().decode("latin-1").translate(self.characters).split("\n")[1:]
+        a = self.merges.encode_batch_fast([shown], is_pretokenized=True, add_special_tokens=False)[0].ids if shown else []
+        encoded = self.a.encode_batch_fast([" " + words[i] for i in others], add_special_tokens=False)
+        for i, ids in zip(others, (e.ids for e in encoded)):
+            if b"".join(map(self.a_bytes.__getitem__, ids)) == spaced[i]:
+                plain.append(i)
+                a += ids
+        self._keep(len(words), plain, np.array([len(spaced[i]) for i in plain], np.int64).cumsum(),
+                   np.array(a, np.int64), np.array([*chain.from_iterable(map(b.__getitem__, plain))], np.int64))
+
+    def _keep(self, n_words: int, which: list[int], ends: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+        """Link the tokens of words that lie one after another, up to the bytes ``ends``.
+
+        A link is a stretch between two places where a token of either side ends,
+        a group one between places where both end.
+        """
+        a_ends, b_ends = self.a_sizes[a].cumsum(), self.b_sizes[b].cumsum()
+        in_a, in_b = np.zeros((2, int(ends[-1]) + 1 if which else 1), bool)
+        in_a[a_ends] = in_b[b_ends] = True
+        both, links = in_a & in_b, np.flatnonzero(in_a | in_b)
+        n_a, n_b, n_groups = in_a.cumsum(), in_b.cumsum(), both.cumsum()
+        pairs = a[n_a[links - 1]] * self.width + b[n_b[links - 1]]
+        link_ends = np.searchsorted(links, ends, side="right")
+        sizes = np.zeros((n_words, 4), np.int64)
+        sizes[which] = np.diff([n_a[ends], n_b[ends], n_groups[ends], link_ends], axis=1, prepend=0).T
+        first = np.zeros(n_words, np.int64)
+        first[which] = len(self.pairs) + link_ends - sizes[which, 3]
+        # Each group lists its tokens of the one side, then those of the other.
+        edges = np.append(0, np.flatnonzero(both))
+        listed = np.empty(len(a) + len(b), np.int64)
+        listed[np.arange(len(a)) + n_b[edges[n_groups[a_ends - 1]]]] = a + self.most * both[a_ends]
+        listed[np.arange(len(b)) + n_a[edges[n_groups[b_ends - 1] + 1]]] = b + 2 * self.most * both[b_ends]
+        text = "".join(map(self.ids.__getitem__, listed.tolist()))
+        cuts = np.append(0, self.id_chars[listed].cumsum())[n_a[ends] + n_b[ends]].tolist()
+        groups = [""] * n_words
+        for i, start, end in zip(which, [0, *cuts], cuts):
+            groups[i] = text[start:end - 1]
+        self.groups += groups
+        self.sizes, self.first = np.vstack([self.sizes, sizes]), np.append(self.first, first)
+        self.pairs = np.append(self.pairs, pairs)
 
 
 def _byte_characters() -> dict[int, str]:
@@ -179,11 +224,12 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str, *, digest: boo
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark keeps the cores busy
         aligner, numbers = _aligner(byte_level, pieces), count(TaskContext.get().partitionId() << 32)
         for batch in batches:
-            texts = aligner.texts(batch.column(1).to_pylist())
-            groups = [";".join([w.groups for w in words]) for words in texts]
+            word, n = aligner.texts(batch.column(1).to_pylist())
+            shown = map(aligner.groups.__getitem__, word.tolist())
+            groups = [";".join(islice(shown, k)) for k in n.tolist()]
             if digest:
                 groups = [hashlib.sha256(g.encode()).hexdigest() if g else g for g in groups]
-            yield _block(next(numbers), batch.column(0), texts, groups)
+            yield _block(next(numbers), batch.column(0), aligner, word, n, groups)
 
     texts = docs.select(docs[id_column].cast("bigint"), docs[text_column].cast("string"))
     path = f"{run_dir(docs.sparkSession, 'alignment')}/blocks"
@@ -191,31 +237,26 @@ def aligned_blocks(docs: DataFrame, byte_level: str, pieces: str, *, digest: boo
     return docs.sparkSession.read.parquet(path)
 
 
-def _block(number: int, ids: pa.Array, texts: list[list[Word]], groups: list[str]) -> pa.RecordBatch:
-    """One block of documents, given as their words."""
-    codes: dict[Word, int] = {}
-    word = np.array([codes.setdefault(w, len(codes)) for text in texts for w in text], np.int64)
-    ends = np.cumsum([len(text) for text in texts])
-    words = list(codes)
-    sizes = np.array([w.sizes for w in words], np.int64).reshape(-1, 4)
-    sizes = np.diff(np.vstack([np.zeros((1, 4), np.int64), sizes[word].cumsum(axis=0)])[np.append(0, ends)], axis=0)
-    held = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0)) * max(len(words), 1) + word
-    held, repeats = np.unique(held, return_counts=True)
-    doc, word = np.divmod(held, max(len(words), 1))
+def _block(number: int, ids: pa.Array, known: Aligner, word: np.ndarray, n_words: np.ndarray,
+           groups: list[str]) -> pa.RecordBatch:
+    """One block of documents, given as the numbers of their words."""
+    doc = np.repeat(np.arange(len(ids)), n_words)
+    sizes = [np.bincount(doc, known.sizes[word, i], len(ids)).astype(np.int64) for i in range(4)]
+    held, repeats = np.unique(doc * len(known.sizes) + word, return_counts=True)
+    doc, word = np.divmod(held, max(len(known.sizes), 1))
     # The pairs of each document's words, a pair once per document.
-    n_pairs = np.array([len(w.pairs) for w in words], np.int64)
-    known, pairs = np.unique(np.array([*chain.from_iterable(w.pairs for w in words)], np.int64), return_inverse=True)
-    n = n_pairs[word]
-    at = np.repeat((np.cumsum(n_pairs) - n_pairs)[word] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    held = pairs[at] * len(texts) + np.repeat(doc, n)
+    n = known.sizes[word, 3]
+    at = np.arange(n.sum()) + np.repeat(known.first[word] - n.cumsum() + n, n)
+    held = known.pairs[at] * len(ids) + np.repeat(doc, n)
     order = np.argsort(held)
     held, links = held[order], np.repeat(repeats, n)[order]
     heads = _runs(held)
     links = np.add.reduceat(links, heads) if len(heads) else links
-    pair, doc = np.divmod(held[heads], max(len(texts), 1))
-    bitmaps = pair_bitmaps(doc, known[pair], links)
+    pair, doc = np.divmod(held[heads], max(len(ids), 1))
+    a, b = np.divmod(pair, known.width)
+    bitmaps = pair_bitmaps(doc, a << 32 | b, links)
     docs = pa.StructArray.from_arrays(
-        [ids, *(pa.array(c, pa.int64()) for c in sizes.T), pa.array(groups, pa.string())],
+        [ids, *(pa.array(c, pa.int64()) for c in sizes), pa.array(groups, pa.string())],
         names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups"])
     return pa.RecordBatch.from_arrays(
         [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (docs, bitmaps))],

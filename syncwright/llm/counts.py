@@ -47,7 +47,7 @@ class SpacedWordCounts(dict):
                    for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def of(self, text: str) -> int:
-        first, rest = spaced_words(text)
+        first, *rest = spaced_words(text)
         return self.count(first) + sum(map(self.__getitem__, rest))
 
 

@@ -58,9 +58,14 @@ def _latin(text: str) -> bool:
         return False
 
 
+def latin_letters(word: str) -> bool:
+    """Whether ``word`` is letters below U+0100 alone."""
+    return word.isalpha() and _latin(word)
+
+
 def _plain(word: str) -> bool:
     """Whether ``word`` is lower-case Latin letters alone."""
-    return word.isalpha() and word.islower() and _latin(word)
+    return word.islower() and latin_letters(word)
 
 
 @functools.lru_cache(maxsize=2)
@@ -71,14 +76,13 @@ def word_ids(path: str) -> WordIds:
 
 # A single space between two visible characters always starts a pre-token of
 # byte-level vocabularies, so a text can be cut there.
-_GAP = re.compile(r"(?<=\S) (?=\S)")
+_GAP = re.compile(r" (?<=\S )(?=\S)")
 
 
-def spaced_words(text: str) -> tuple[str, list[str]]:
+def spaced_words(text: str) -> list[str]:
     """``text`` as its first word and the words that follow a single space.
 
-    Runs of white space stay inside the words, so joining the first word and
-    the others, each after a space, gives the text back.
+    Runs of white space stay inside the words, so joining them with spaces gives
+    the text back.
     """
-    first, *rest = _GAP.split(text)
-    return first, rest
+    return _GAP.split(text)

@@ -66,3 +66,13 @@ def test_alignment_of_odd_tables(spark, docs, files):
     assert alignment.align_tokenizers(docs.where("false"), *files).count() == 0
     assert alignment.align_tokenizers(docs.where("text is null"), *files).first()[1:] == (0, 0, 0, 0, 0, 0, "")
     assert alignment.align_tokenizers(docs.union(docs), *files).count() == 2 * docs.count()
+
+
+def test_a_batch_aligns_its_new_words_together(files, monkeypatch):
+    aligner, asked = alignment.Aligner(*files), []
+    align = aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda words: (asked.append(words), align(words)))
+    word, n = aligner.texts(["one two, Größe", None, "two, one one"])
+    assert (word.tolist(), n.tolist()) == ([0, 1, 2, 1, 0, 0], [3, 0, 3])
+    aligner.texts(["one Größe three"])
+    assert asked == [["one", "two,", "Größe"], ["three"]]
