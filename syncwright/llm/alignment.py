@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from syncwright.llm.words import latin_letters, spaced_words
+from syncwright.llm.words import Merges, latin_letters, spaced_words
+from syncwright.llm.words import byte_characters as _byte_characters
 from syncwright.session import run_dir
 
 #: Characters of the words that a worker keeps; each word takes some 300 bytes more.
@@ -58,11 +59,10 @@ class Aligner:
     def __init__(self, byte_level: str, pieces: str):
         self.a = Tokenizer.from_file(byte_level)
         self.a.encode_special_tokens = True
-        self.merges = Tokenizer(self.a.model)  # for pre-tokens in the vocabulary's characters
+        self.merges = Merges(self.a)
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces)
         byte_of, vocab = {c: b for b, c in _byte_characters().items()}, self.a.get_vocab(with_added_tokens=False)
         self.shows_all = byte_of.keys() <= vocab.keys()
-        self.characters = {b: c for b, c in _byte_characters().items() if b != ord("\n")}
         self.a_bytes = [b""] * (max(vocab.values()) + 1)
         for token, i in vocab.items():
             self.a_bytes[i] = bytes(byte_of[c] for c in token)
@@ -111,15 +111,14 @@ class Aligner:
                 continue
             if self.shows_all and latin_letters(word):
                 plain.append(i)
-                shown.append(word)
+                shown.append(" " + word)
             elif self.shows_all and word[-1] in ".," and latin_letters(word[:-1]):  # a mark after letters stands alone
                 plain.append(i)
-                shown.append(f"{word[:-1]}\n{word[-1]}")
+                shown += " " + word[:-1], word[-1]
             else:
                 others.append(i)
         # Splitting leaves letters as they are, so only the merges are left to do.
-        shown = "\n ".join(["", *shown]).encode().decode("latin-1").translate(self.characters).split("\n")[1:]
-        a = self.merges.encode_batch_fast([shown], is_pretokenized=True, add_special_tokens=False)[0].ids if shown else []
+        a = self.merges.ids(shown)
         encoded = self.a.encode_batch_fast([" " + words[i] for i in others], add_special_tokens=False)
         for i, ids in zip(others, (e.ids for e in encoded)):
             if b"".join(map(self.a_bytes.__getitem__, ids)) == spaced[i]:
@@ -160,13 +159,6 @@ class Aligner:
         self.pairs = np.append(self.pairs, pairs)
 
 
-def _byte_characters() -> dict[int, str]:
-    """The character that byte-level vocabularies show for each byte."""
-    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    hidden = (b for b in range(256) if b not in set(shown))
-    return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(hidden)}
-
-
 @functools.lru_cache(maxsize=1)
 def _aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)

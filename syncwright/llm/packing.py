@@ -142,8 +142,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: in
 
         def rows():
             for batch in batches:
-                for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield from packer.add(doc_id, words.of(text) + end)
+                for doc_id, ids in zip(batch.column(0).to_pylist(), words.of(batch.column(1).to_pylist())):
+                    yield from packer.add(doc_id, ids + end)
             yield from packer.finish()
 
         block, held = [], 0

@@ -59,9 +59,9 @@ def encode_shard(doc_ids: list, bounds: np.ndarray, tokens: np.ndarray) -> Itera
         for at in range(0, len(plane), BLOCK):
             ones.append(int(np.count_nonzero(plane[at:at + BLOCK])))
             blocks.append(zstandard.compress(np.packbits(plane[at:at + BLOCK]).tobytes(), 1))
-        low = codes[~plane]
+        low = codes.compress(~plane)
         zeros.append(len(low))
-        codes = np.concatenate([low, codes[plane]])
+        codes = np.concatenate([low, codes.compress(plane)])
     sections = [json.dumps(doc_ids).encode(), np.asarray(bounds, "<i8").tobytes(),
                 alphabet.astype("<u4").tobytes(), np.array(ones, "<i8").tobytes()]
     sections = [zstandard.compress(s) for s in sections] + blocks
@@ -158,8 +158,8 @@ class Shard:
         for plane in range(self.depth - 1, -1, -1):
             bits = np.concatenate([self._block(plane, b) for b in range(self.per_plane)] or [np.empty(0, bool)])
             above = np.empty_like(codes)
-            above[~bits] = codes[:self.zeros[plane]]
-            above[bits] = codes[self.zeros[plane]:] | (1 << self.depth - 1 - plane)
+            above[np.flatnonzero(~bits)] = codes[:self.zeros[plane]]
+            above[np.flatnonzero(bits)] = codes[self.zeros[plane]:] | (1 << self.depth - 1 - plane)
             codes = above
         return self.alphabet[codes]
 
@@ -194,9 +194,9 @@ def write_token_shards(docs: DataFrame, tokenizer: str, folder: str, *, end_id:
 
         files.create_dir(f"{inner}/shards", recursive=True)
         for batch in batches:
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc_id, found in zip(batch.column(0).to_pylist(), words.of(batch.column(1).to_pylist())):
                 ids.append(doc_id)
-                texts.append(words.of(text) + end)
+                texts.append(found + end)
                 held += len(texts[-1]) // 4
                 if held >= SHARD_TOKENS:
                     yield close()

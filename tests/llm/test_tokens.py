@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from syncwright.llm import bytepairs, counts, packing, tokenfile
+from syncwright.llm import bytepairs, counts, packing, tokenfile, words
 from syncwright.llm.jobs import BYTE_LEVEL_PATTERN
 
 
@@ -51,6 +51,17 @@ def test_shards_hold_all_ids_in_order(docs, tokenizers, word_ids, scratch):
         start += got[i].n_tokens
 
 
+def test_a_batch_encodes_its_new_words_together(tokenizers, monkeypatch):
+    path = f"{tokenizers}/word_bpe_49k.json"
+    known, asked, library = words.WordIds(path), [], Tokenizer.from_file(path)
+    encode = known._encode
+    monkeypatch.setattr(known, "_encode", lambda new: (asked.append(new), encode(new)))
+    texts = ["One größe, don't", None, "one x1 größe,"]
+    assert known.of(texts) == [packed(library.encode(t or "").ids) for t in texts]
+    assert known.of(["größe, two."]) == [packed(library.encode("größe, two.").ids)]
+    assert asked == [["one", "größe,", "don't", "", "x1"], ["two."]]
+
+
 def test_shard_answers_without_unpacking(scratch):
     tokens = np.random.default_rng(5).zipf(1.3, 600_000) % 5_000
     with open(f"{scratch}/x.wmx", "wb") as out:
